@@ -20,7 +20,7 @@ OPEN_END = dt.datetime(9999, 12, 31, 0, 0)
 
 def open_end() -> Column:
     """9999-12-31 00:00 as ``timestamp_ntz``."""
-    return F.lit(OPEN_END).cast("timestamp_ntz")
+    return F.lit(OPEN_END.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
 def operation_label(op: Column | str) -> Column:

@@ -219,13 +219,16 @@ class FactReplay:
     """The intermediate results of one replay of the fact load, reused by the
     fact itself and by its reports."""
 
-    def __init__(self, details: DataFrame, headers: DataFrame):
+    def __init__(self, details: DataFrame, headers: DataFrame, keep=None):
+        """``keep(df, name)`` may materialise the two reused intermediates
+        (the line timeline and the folded corrections)."""
+        keep = keep or (lambda df, name: df)
         self.details = details
         self.headers = headers
-        self.timeline = line_timeline(details, headers)
+        self.timeline = keep(line_timeline(details, headers), "line_timeline")
         self.loaded = loaded_lines(self.timeline)
         self.updates = distinct_updates(details)
-        self.corrected = correction_log(self.loaded, self.updates)
+        self.corrected = keep(correction_log(self.loaded, self.updates), "corrected_lines")
 
     def fact(self) -> DataFrame:
         return fact_rows(self.corrected)
