@@ -36,3 +36,25 @@ def test_fact_replay_matches_row_by_row(spark, data_dir, folder):
     got_wait = {r["batch_id"]: (r["waiting_lines"], r["waiting_orders"], r["deleted_orders"], r["oldest_wait_date"])
                 for r in replay.waiting_lines(days).collect()}
     assert got_wait == waiting
+
+
+def test_incremental_load_equals_replay(spark, odd_dir):
+    from tidemart.operators.facts import empty_fact_state, load_batch
+
+    details = read_feed(spark, odd_dir, "order_detail_cdc")
+    headers = read_feed(spark, odd_dir, "order_header_cdc")
+    days = sorted(r[0] for r in details.select("ingest_date").union(headers.select("ingest_date"))
+                  .distinct().collect())[:10]
+    details = details.where(F.col("ingest_date") <= days[-1]).cache()
+    headers = headers.where(F.col("ingest_date") <= days[-1]).cache()
+    state = empty_fact_state(spark)
+    for day in days:
+        state, _ = load_batch(state, headers.where(F.col("ingest_date") == day),
+                              details.where(F.col("ingest_date") == day), day)
+        state = {k: v.checkpoint() for k, v in state.items()}
+    again, counts = load_batch(state, headers.where(F.col("ingest_date") == days[-1]),
+                               details.where(F.col("ingest_date") == days[-1]), days[-1])
+    assert counts["rows_inserted"].first()[0] == 0 and counts["rows_updated"].first()[0] == 0
+    expected = _strs(FactReplay(details, headers).fact().select(FACT_COLUMNS).collect())
+    assert _strs(state["fact"].select(FACT_COLUMNS).collect()) == expected
+    assert _strs(again["fact"].select(FACT_COLUMNS).collect()) == expected
