@@ -187,7 +187,7 @@ def _extract_run(spark: SparkSession, root: str) -> tuple[str, str]:
 def incremental_change_extract(spark: SparkSession, root: str) -> DataFrame:
     """Rows landed by one incremental extract, read back from the landing area."""
     out_root, _ = _extract_run(spark, root)
-    landed = spark.read.parquet(out_root)
+    landed = spark.read.option("mergeSchema", "true").parquet(out_root)
     keys = [F.when(F.col("table_name") == n, F.col(FEEDS[n].key)) for n in FEED_NAMES]
     return landed.select("table_name", "cdc_lsn", "cdc_op", F.coalesce(*keys).alias("row_key"), "ingest_date")
 

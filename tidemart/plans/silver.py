@@ -89,3 +89,84 @@ def lines_awaiting_header(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, the order lines held back for want of a usable header."""
     w = Warehouse.open(spark, root)
     return w.fact_replay.waiting_lines(w.batch_days())
+
+
+def _store_silver(w: Warehouse, store_root: str, batch: int):
+    """Write the replayed silver tables and their audit rows to a store."""
+    from tidemart.plans.incremental import IncrementalLoader
+    from tidemart.sources.store import VersionedStore
+
+    store = VersionedStore(w.spark, store_root)
+    entries = [(PRODUCT.silver_table, "", store.write(PRODUCT.silver_table, w.dim_product, batch)),
+               (CUSTOMER.silver_table, "", store.write(CUSTOMER.silver_table, w.dim_customer, batch)),
+               (ORDER_DETAIL.silver_table, "", store.write(ORDER_DETAIL.silver_table, w.fact, batch))]
+    store.commit(batch, entries)
+    audit_path = IncrementalLoader(w.spark, store_root).audit_path
+    # A backfill logs every day's rows at once, in one unpartitioned write.
+    audit_log(w).write.mode("overwrite").parquet(audit_path)
+    return store, audit_path
+
+
+def refresh_gold_star(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the gold star from the latest successful silver state and
+    report each gold table's row count."""
+    import datetime as dt
+
+    from tidemart.plans.incremental import latest_batch, refresh_gold
+    from tidemart.session import scratch_path
+
+    w = Warehouse.open(spark, root)
+    store_root = scratch_path(spark, f"warehouse-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}")
+    batch = control.latest_successful_batch(audit_log(w)).first()[0]
+    store, audit_path = _store_silver(w, store_root, batch)
+    batch = latest_batch(spark.read.parquet(audit_path))
+    silver_state = {t: store.read(t) for t in (PRODUCT.silver_table, CUSTOMER.silver_table,
+                                                ORDER_DETAIL.silver_table)}
+    lookups = {n: w.table(n) for n in ("product_subcategory", "product_category", "person", "customer_address",
+                                       "address", "state_province", "sales_territory")}
+    counts = refresh_gold(spark, store, batch, silver_state[PRODUCT.silver_table],
+                          silver_state[CUSTOMER.silver_table], silver_state[ORDER_DETAIL.silver_table],
+                          lookups, w.feed("order_header_cdc"), f"{store_root}/gold_audit")
+    return counts
+
+
+def warehouse_batch_run(spark: SparkSession, root: str) -> DataFrame:
+    """One whole warehouse batch into a fresh store: extract the changes above
+    the stored marks, stage them, merge both dimensions and load the fact
+    (applying every landed day in order), rebuild gold, log audit rows and
+    advance the marks. Returns the row count of every table written."""
+    import datetime as dt
+
+    from tidemart.operators import changes as change_ops
+    from tidemart.plans.changes import run_extract
+    from tidemart.plans.incremental import refresh_gold
+    from tidemart.session import scratch_path
+
+    base = scratch_path(spark, f"batch-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}")
+    bronze, marks = f"{base}/bronze", f"{base}/marks"
+    run_extract(spark, root, bronze, marks, marks={})
+    landed = spark.read.option("mergeSchema", "true").parquet(bronze)
+
+    class Landed(Warehouse):
+        def feed(self, name):
+            from tidemart.schemas import FEEDS
+            cols = [c for c in FEEDS[name].schema.fieldNames() if c != "ingest_ts"]
+            return landed.where(F.col("table_name") == name).select(*cols, "ingest_date")
+
+    w = Landed(spark, root)
+    staged = {s.name: change_ops.stage_changes(w.feed(s.name), s) for s in (PRODUCT, CUSTOMER, ORDER_DETAIL)}
+    for name, df in staged.items():
+        df.write.mode("overwrite").parquet(f"{base}/staging/{name}")
+    batch = int(dt.date.today().strftime("%Y%m%d"))
+    store, audit_path = _store_silver(w, f"{base}/store", batch)
+    lookups = {n: w.table(n) for n in ("product_subcategory", "product_category", "person", "customer_address",
+                                       "address", "state_province", "sales_territory")}
+    gold = refresh_gold(spark, store, batch, store.read(PRODUCT.silver_table), store.read(CUSTOMER.silver_table),
+                        store.read(ORDER_DETAIL.silver_table), lookups, w.feed("order_header_cdc"),
+                        f"{base}/gold_audit")
+    silver_counts = control.row_counts(spark, {t: store.read(t) for t in (
+        PRODUCT.silver_table, CUSTOMER.silver_table, ORDER_DETAIL.silver_table)}).select("table_name", "actual_rows")
+    staged_counts = control.row_counts(spark, {f"staging.{n}": spark.read.parquet(f"{base}/staging/{n}")
+                                               for n in staged}).select("table_name", "actual_rows")
+    return (staged_counts.unionByName(silver_counts)
+            .withColumnRenamed("actual_rows", "row_count").unionByName(gold))
