@@ -91,20 +91,23 @@ def lines_awaiting_header(spark: SparkSession, root: str) -> DataFrame:
     return w.fact_replay.waiting_lines(w.batch_days())
 
 
-def _store_silver(w: Warehouse, store_root: str, batch: int):
-    """Write the replayed silver tables and their audit rows to a store."""
-    from tidemart.plans.incremental import IncrementalLoader
+def _store_silver(w: Warehouse, store_root: str, batch: int | None = None):
+    """Write the audit rows of the replayed silver tables, then the tables
+    themselves as the version of the latest successful batch."""
+    from tidemart.plans.incremental import IncrementalLoader, latest_batch
     from tidemart.sources.store import VersionedStore
 
+    audit_path = IncrementalLoader(w.spark, store_root).audit_path
+    # A backfill logs every day's rows at once, in one unpartitioned write.
+    audit_log(w).write.mode("overwrite").parquet(audit_path)
+    if batch is None:
+        batch = latest_batch(w.spark.read.parquet(audit_path))
     store = VersionedStore(w.spark, store_root)
     entries = [(PRODUCT.silver_table, "", store.write(PRODUCT.silver_table, w.dim_product, batch)),
                (CUSTOMER.silver_table, "", store.write(CUSTOMER.silver_table, w.dim_customer, batch)),
                (ORDER_DETAIL.silver_table, "", store.write(ORDER_DETAIL.silver_table, w.fact, batch))]
     store.commit(batch, entries)
-    audit_path = IncrementalLoader(w.spark, store_root).audit_path
-    # A backfill logs every day's rows at once, in one unpartitioned write.
-    audit_log(w).write.mode("overwrite").parquet(audit_path)
-    return store, audit_path
+    return store, audit_path, batch
 
 
 def refresh_gold_star(spark: SparkSession, root: str) -> DataFrame:
@@ -112,14 +115,12 @@ def refresh_gold_star(spark: SparkSession, root: str) -> DataFrame:
     report each gold table's row count."""
     import datetime as dt
 
-    from tidemart.plans.incremental import latest_batch, refresh_gold
+    from tidemart.plans.incremental import refresh_gold
     from tidemart.session import scratch_path
 
     w = Warehouse.open(spark, root)
     store_root = scratch_path(spark, f"warehouse-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}")
-    batch = control.latest_successful_batch(audit_log(w)).first()[0]
-    store, audit_path = _store_silver(w, store_root, batch)
-    batch = latest_batch(spark.read.parquet(audit_path))
+    store, _, batch = _store_silver(w, store_root)
     silver_state = {t: store.read(t) for t in (PRODUCT.silver_table, CUSTOMER.silver_table,
                                                 ORDER_DETAIL.silver_table)}
     lookups = {n: w.table(n) for n in ("product_subcategory", "product_category", "person", "customer_address",
@@ -158,7 +159,7 @@ def warehouse_batch_run(spark: SparkSession, root: str) -> DataFrame:
     for name, df in staged.items():
         df.write.mode("overwrite").parquet(f"{base}/staging/{name}")
     batch = int(dt.date.today().strftime("%Y%m%d"))
-    store, audit_path = _store_silver(w, f"{base}/store", batch)
+    store, _, batch = _store_silver(w, f"{base}/store", batch)
     lookups = {n: w.table(n) for n in ("product_subcategory", "product_category", "person", "customer_address",
                                        "address", "state_province", "sales_territory")}
     gold = refresh_gold(spark, store, batch, store.read(PRODUCT.silver_table), store.read(CUSTOMER.silver_table),
