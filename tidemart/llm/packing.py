@@ -8,6 +8,7 @@ round, until one bounded partition packs the rest.
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from zlib import crc32
@@ -23,7 +24,7 @@ from tidemart.session import cut_lineage
 
 CAPACITY = 2048
 #: Distinct words a worker remembers between batches; then it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 #: Text bytes tokenized at a time.
 SLICE_BYTES = 8 << 20
 
@@ -43,15 +44,26 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
+        """Encode words that are not known yet.
+
+        Case does not matter, and a closing mark after a letter or digit is a
+        token of its own, so "Word," follows from "word" and ",".
+        """
         if len(self.known) + len(words) > REMEMBERED_WORDS:
             self.known.clear()
-        for at in range(0, len(words), 10_000):
-            some = words[at:at + 10_000]
+        stems = {w: w.lower() if w.isascii() else w for w in words}
+        marked = {w: s for w, s in stems.items() if s[-1:] in (".", ",") and s[-2:-1].isalnum()}
+        stems.update((w, s[:-1]) for w, s in marked.items())
+        new = list({*stems.values(), ".", ","} - self.known.keys())
+        for at in range(0, len(new), 10_000):
+            some = new[at:at + 10_000]
             for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, np.uint32).tobytes()
+                self.known[word] = array("I", found.ids).tobytes()
+        for word, stem in stems.items():
+            self.known[word] = self.known[stem] + (self.known[word[-1]] if word in marked else b"")
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, in order."""
@@ -61,8 +73,7 @@ class WordTokenizer:
         new = [w for w in distinct if w not in self.known]
         if new:
             self._learn(new)
-            if len(self.known) < len(distinct) or any(w not in self.known for w in distinct):
-                self._learn([w for w in distinct if w not in self.known])
+            self._learn([w for w in distinct if w not in self.known])  # if the memory started afresh
         blobs = [self.known[w] for w in distinct]
         size = np.fromiter(map(len, blobs), np.int64, len(blobs)) // 4
         ids = np.frombuffer(b"".join(blobs), np.uint32)
