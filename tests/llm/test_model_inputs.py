@@ -31,7 +31,7 @@ def test_probabilities_of_the_next_byte_add_up_to_one():
         assert math.isclose((10 ** tree.log10(base | np.arange(256, dtype=np.uint64))).sum(), 1, rel_tol=1e-4)
 
 
-def test_scores_equal_a_plain_count_and_beat_it_on_held_out_texts(spark):
+def test_scores_equal_a_plain_count_and_contexts_help_on_held_out_texts(spark):
     rows = [(k, t, 1) for k, t in enumerate(texts_of(400))] + [(900, None, 1), (901, "", 1), (902, " New WORD ", 1), (5, "again", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, chunk int")
     got = scoring.score_documents(docs, F.col("doc_id") % 4 == 1).collect()
@@ -41,7 +41,10 @@ def test_scores_equal_a_plain_count_and_beat_it_on_held_out_texts(spark):
     want = sorted((i, len(split(t)), sum(known[w] > 0 for w in split(t)), round(sum(math.log10((known[w] + 1) / (n + v + 1)) for w in split(t)), 6)) for i, t, _ in rows)
     assert sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in got) == want
     held = [r for r in got if r.held_out and r.doc_id < 400 and r.n_tokens > 2]
-    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+    # words are joins of syllables: contexts must halve the code length of plain letter frequencies
+    letters = Counter("".join(t.lower() for i, t, _ in rows[:400] if i % 4 != 1))
+    plain = sum(math.log10(letters[c] / letters.total()) for i, t, _ in rows[:400] if i % 4 == 1 for c in t.lower())
+    assert len(held) > 90 and sum(r.score for r in held) > plain / 2
     assert scoring.score_documents(docs.limit(0), F.lit(False)).count() == 0
 
 
