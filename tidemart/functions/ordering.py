@@ -53,6 +53,8 @@ def with_range_bucket(df: DataFrame, col: str, descending: bool = False,
         return keyed.withColumn(BUCKET, F.lit(0.0)).drop("_order_key")
     probs = [i / n for i in range(1, n)]
     bounds = sorted(set(keyed.approxQuantile("_order_key", probs, 0.001)))
+    if not bounds:  # an empty table
+        return keyed.withColumn(BUCKET, F.lit(0.0)).drop("_order_key")
     splits = [float("-inf")] + [b for b in bounds if b not in (float("-inf"), float("inf"))] + [float("inf")]
     return (Bucketizer(splits=splits, inputCol="_order_key", outputCol=BUCKET, handleInvalid="keep")
             .transform(keyed).drop("_order_key"))

@@ -83,26 +83,29 @@ def line_timeline(details: DataFrame, headers: DataFrame) -> DataFrame:
     line's next change day) and ``first_insert_day``.
     """
     ins = insert_history(details)
-    line_order = ins.groupBy("sales_order_detail_id").agg(
-        F.max_by(F.col("ins")["sales_order_id"], "b").alias("sales_order_id"))
+    # A line can be inserted again under another order: each of its orders gets
+    # a timeline of its own, and the insert of the day says which one counts.
+    line_order = ins.select("sales_order_detail_id", F.col("ins")["sales_order_id"].alias("sales_order_id")).distinct()
     hdr = header_history(headers)
     header_days = line_order.join(hdr, "sales_order_id").select(
-        "sales_order_detail_id", "b", F.lit(None).cast(ins.schema["ins"].dataType).alias("ins"),
+        "sales_order_detail_id", "sales_order_id", "b", F.lit(None).cast(ins.schema["ins"].dataType).alias("ins"),
         "hdr", F.lit(None).cast("date").alias("first_insert_day"), F.lit(1).alias("kind"))
-    insert_days = ins.select("sales_order_detail_id", "b", "ins",
+    insert_days = ins.join(line_order, "sales_order_detail_id").select(
+                             "sales_order_detail_id", "sales_order_id", "b", "ins",
                              F.lit(None).cast(hdr.schema["hdr"].dataType).alias("hdr"),
                              "first_insert_day", F.lit(0).alias("kind"))
-    w = Window.partitionBy("sales_order_detail_id").orderBy("b", "kind")
+    w = Window.partitionBy("sales_order_detail_id", "sales_order_id").orderBy("b", "kind")
     so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     events = (insert_days.unionByName(header_days)
-              .select("sales_order_detail_id", "b",
+              .select("sales_order_detail_id", "sales_order_id", "b",
                       F.last("ins", ignorenulls=True).over(so_far).alias("ins"),
                       F.last("hdr", ignorenulls=True).over(so_far).alias("hdr"),
                       F.min("first_insert_day").over(so_far).alias("first_insert_day"),
                       F.lead("b").over(w).alias("following_b")))
     last_of_day = F.col("following_b").isNull() | (F.col("following_b") != F.col("b"))
     days = Window.partitionBy("sales_order_detail_id").orderBy("b")
-    return (events.where(last_of_day & F.col("ins").isNotNull())
+    own_order = F.col("ins")["sales_order_id"].eqNullSafe(F.col("sales_order_id"))
+    return (events.where(last_of_day & F.col("ins").isNotNull() & own_order)
             .select("sales_order_detail_id", "b", "ins", "hdr", "first_insert_day",
                     F.col("ins")["product_id"].isNotNull().alias("ready"),
                     (F.col("hdr").isNotNull() & (F.col("hdr")["cdc_op"] != OP_DELETE)).alias("usable"))

@@ -115,7 +115,7 @@ def quarantine_invalid_lines(spark: SparkSession, root: str) -> DataFrame:
     conformed, rejected = changes.quarantine(feed)
     conformed.write.mode("overwrite").partitionBy("ingest_date").parquet(paths["conformed"])
     rejected.write.mode("overwrite").partitionBy("ingest_date").parquet(paths["rejected"])
-    written = spark.read.parquet(paths["rejected"])
+    written = spark.read.schema(rejected.schema).parquet(paths["rejected"])
     append_error_log(spark, error_summary(written), paths["error_log"])
     return written.select("sales_order_detail_id", "sales_order_id", "cdc_lsn", "cdc_op", "ingest_date", "reason")
 
@@ -134,7 +134,7 @@ def load_error_summary(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, f"error-log-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}")
     _, rejected = changes.quarantine(read_feed(spark, root, "order_detail_cdc"))
     append_error_log(spark, error_summary(rejected), path)
-    return spark.read.parquet(path).select(*ERROR_LOG_SCHEMA.fieldNames())
+    return spark.read.schema(ERROR_LOG_SCHEMA).parquet(path)
 
 
 def data_quality_score(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +165,7 @@ def run_extract(spark: SparkSession, root: str, out_root: str, marks_path: str,
     for name, feed in feeds.items():
         mark = bytes.fromhex(marks[name]) if marks.get(name) else None
         rows = extract.changes_in_range(feed, mark, upper).drop("ingest_ts")
-        extract.land_changes(rows, out_root, name)
+        extract.land_changes(rows, out_root, name, mark, upper)
         stored = extract.read_marks(spark, marks_path).cache()
         update = spark.createDataFrame([(name, name, upper, dt.datetime.now().replace(microsecond=0))],
                                        extract.MARK_SCHEMA)
@@ -187,9 +187,10 @@ def _extract_run(spark: SparkSession, root: str) -> tuple[str, str]:
 def incremental_change_extract(spark: SparkSession, root: str) -> DataFrame:
     """Rows landed by one incremental extract, read back from the landing area."""
     out_root, _ = _extract_run(spark, root)
-    landed = spark.read.option("mergeSchema", "true").parquet(out_root)
-    keys = [F.when(F.col("table_name") == n, F.col(FEEDS[n].key)) for n in FEED_NAMES]
-    return landed.select("table_name", "cdc_lsn", "cdc_op", F.coalesce(*keys).alias("row_key"), "ingest_date")
+    return _union([
+        extract.read_landed(spark, out_root, read_feed(spark, root, n).drop("ingest_ts"), n)
+        .select("table_name", "cdc_lsn", "cdc_op", F.col(FEEDS[n].key).alias("row_key"), "ingest_date")
+        for n in FEED_NAMES])
 
 
 def change_marks_after_extract(spark: SparkSession, root: str) -> DataFrame:

@@ -142,17 +142,15 @@ def warehouse_batch_run(spark: SparkSession, root: str) -> DataFrame:
     from tidemart.plans.changes import run_extract
     from tidemart.plans.incremental import refresh_gold
     from tidemart.session import scratch_path
+    from tidemart.sources.extract import read_landed
 
     base = scratch_path(spark, f"batch-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}")
     bronze, marks = f"{base}/bronze", f"{base}/marks"
     run_extract(spark, root, bronze, marks, marks={})
-    landed = spark.read.option("mergeSchema", "true").parquet(bronze)
 
     class Landed(Warehouse):
         def feed(self, name):
-            from tidemart.schemas import FEEDS
-            cols = [c for c in FEEDS[name].schema.fieldNames() if c != "ingest_ts"]
-            return landed.where(F.col("table_name") == name).select(*cols, "ingest_date")
+            return read_landed(spark, bronze, super().feed(name).drop("ingest_ts"), name).drop("table_name")
 
     w = Landed(spark, root)
     staged = {s.name: change_ops.stage_changes(w.feed(s.name), s) for s in (PRODUCT, CUSTOMER, ORDER_DETAIL)}

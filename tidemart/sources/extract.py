@@ -43,13 +43,23 @@ def changes_in_range(feed: DataFrame, mark: bytes | None, upper: bytes | None) -
                       & (lsn <= F.lit(upper).cast("binary")))
 
 
-def land_changes(rows: DataFrame, out_root: str, table_name: str) -> None:
-    """Write one feed's rows under ``out_root`` partitioned by feed and
-    landing day. Dynamic partition overwrite makes a rerun of the same range
-    replace its own output."""
-    (rows.withColumn("table_name", F.lit(table_name))
+def land_changes(rows: DataFrame, out_root: str, table_name: str, mark: bytes | None, upper: bytes | None) -> None:
+    """Write one feed's rows under ``out_root`` partitioned by feed, extracted
+    range and landing day. Dynamic partition overwrite makes a rerun of the same
+    range replace its own output, and leaves other ranges of that day alone."""
+    span = "-".join("none" if x is None else bytes(x).hex() for x in (mark, upper))
+    (rows.withColumns({"table_name": F.lit(table_name), "extract_range": F.lit(span)})
+     .repartition("ingest_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("table_name", "ingest_date").parquet(out_root))
+     .partitionBy("table_name", "extract_range", "ingest_date").parquet(out_root))
+
+
+def read_landed(spark: SparkSession, out_root: str, feed: DataFrame, table_name: str) -> DataFrame:
+    """One feed's landed rows with the columns of ``feed``; no files are no rows."""
+    schema = T.StructType([*feed.schema.fields, T.StructField("table_name", T.StringType()),
+                           T.StructField("extract_range", T.StringType())])
+    landed = spark.read.schema(schema).parquet(out_root)
+    return landed.where(F.col("table_name") == table_name).drop("extract_range")
 
 
 def read_marks(spark: SparkSession, path: str | None) -> DataFrame:
