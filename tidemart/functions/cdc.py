@@ -70,17 +70,6 @@ def lsn_above(lsn: Column, mark: Column) -> Column:
     return mark.isNull() | (lsn > mark)
 
 
-def null_read_as(col: str, default: object) -> Column:
-    """The column with NULL replaced by the value it reads as when compared."""
-    return F.coalesce(F.col(col), F.lit(default).cast(_type_hint(default)))
-
-
-def _type_hint(default: object) -> str:
-    if isinstance(default, str):
-        return "string"
-    return "decimal(38,4)" if default == 0 else "bigint"
-
-
 def row_hash(columns: list[str] | tuple[str, ...]) -> Column:
     """Lower-case hex SHA-256 of the non-NULL values joined by '|'.
 

@@ -99,7 +99,3 @@ def health_report(runs: DataFrame, as_of, score: float, force: bool = False, hou
     return summary.select("total_runs", "succeeded", "failed", "in_progress", "cancelled",
                           _rate(F.col("succeeded"), F.col("total_runs")).alias("success_rate"),
                           "long_running", severity.alias("severity"), send.alias("send_report"))
-
-
-def parse_time(text: str) -> dt.datetime:
-    return dt.datetime.fromisoformat(text)

@@ -186,7 +186,3 @@ class Star:
         d = self.date.select(F.col("date_key").alias("order_date_key"), F.col("date").alias("order_date"),
                              "year", "month")
         return self.fact.join(d, "order_date_key")
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
