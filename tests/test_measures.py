@@ -80,3 +80,32 @@ def test_moving_average(star):
 def test_shares_sum_to_one(star):
     shares = measures.state_sales_share(star).groupBy("country_region_name").agg(F.sum("share").alias("s"))
     assert all(abs(r["s"] - 1) < 1e-9 for r in shares.collect())
+
+
+def test_report_page_drops_the_right_filters(star):
+    by = ["country_region_name", "state_province_name", "category_name"]
+
+    def page(filters):
+        rows = measures.report_page(star, by, "2024-01-01", "2024-01-31", filters).collect()
+        return {(r["state_province_name"], r["category_name"]): r for r in rows}
+
+    cells = page({})
+    assert set(cells) == {("S1", "X"), ("S2", None)}
+    assert cells[("S1", "X")]["total_sales"] == 100 and cells[("S1", "X")]["sales_previous_year"] == 400
+    assert cells[("S1", "X")]["yoy_growth"] == -0.75 and cells[("S2", None)]["yoy_growth"] is None
+    assert cells[("S1", "X")]["state_share"] == 1
+    # a state or product filter leaves the other states and products in the denominators
+    by_country = measures.report_page(star, ["country_region_name", "state_province_name"], "2024-01-01",
+                                      "2024-01-31", {"state_province_name": ["S1"]}).collect()
+    assert [(r["state_province_name"], r["state_share"]) for r in by_country] == [("S1", 100 / 600)]
+    by_product = measures.report_page(star, ["country_region_name", "product_name"], "2023-01-01", "2023-12-31",
+                                      {"product_name": ["A"]}).collect()
+    assert [(r["product_name"], r["product_share"]) for r in by_product] == [("A", 500 / 800)]
+    assert set(page({"category_name": [None]})) == {("S2", None)}
+
+
+def test_products_bought_together(spark):
+    fact = spark.createDataFrame([(1, 7), (1, 8), (1, 8), (2, 8), (2, 7), (3, 9), (4, 7), (4, 9)],
+                                 "sales_order_id long, product_id long")
+    rows = {tuple(r)[:5]: r["lift"] for r in measures.products_bought_together(fact).collect()}
+    assert rows == {(7, 8, 2, 3, 2): 4 * 2 / 6, (7, 9, 1, 3, 2): 4 / 6}

@@ -23,6 +23,8 @@ CASES = {
     "repeated_change_report": (changes.repeated_change_report, changes.REPEATED_CHANGE_REPORT_SQL),
     "order_header_upsert": (changes.order_header_upsert, changes.ORDER_HEADER_UPSERT_SQL),
     "data_quality_score": (changes.data_quality_score, changes.DATA_QUALITY_SCORE_SQL),
+    "conform_dimension_changes": (changes.conform_dimension_changes, changes.CONFORM_DIMENSION_CHANGES_SQL),
+    "unprocessed_transactions": (changes.unprocessed_transactions, changes.UNPROCESSED_TRANSACTIONS_SQL),
     "change_snapshot_diff": (changes.change_snapshot_diff, changes.CHANGE_SNAPSHOT_DIFF_SQL),
 }
 

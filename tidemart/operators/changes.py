@@ -182,3 +182,40 @@ def live_rows(state: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """The current table: live keys with their image's columns and ``last_lsn``."""
     return (state.where(~F.col("deleted"))
             .select(*[F.col("img")[c].alias(c) for c in columns], "last_lsn"))
+
+
+def cut_to_widths(feed: DataFrame, widths: dict[str, int]) -> tuple[DataFrame, DataFrame]:
+    """(rows with each listed text cut to its width in characters, the
+    originals of the rows that lost text)."""
+    cut = reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > w, F.lit(False)) for c, w in widths.items()])
+    return feed.withColumns({c: F.substring(c, 1, w) for c, w in widths.items()}), feed.where(cut)
+
+
+def width_losses(feed: DataFrame, name: str, widths: dict[str, int]) -> DataFrame:
+    """Per listed column: rows cut, the longest text, and distinct texts before
+    and after cutting. Equal texts are counted once before any is compared."""
+    declared = feed.sparkSession.createDataFrame(list(widths.items()), "column_name string, width int")
+    texts = (feed.select(*widths).unpivot([], list(widths), "column_name", "text")
+             .groupBy("column_name", "text").agg(F.count("*").alias("n")))
+    long = F.length("text") > F.col("width")
+    return (F.broadcast(declared).join(texts, "column_name", "left").groupBy("column_name", "width")
+            .agg(F.coalesce(F.sum(F.when(long, F.col("n"))), F.lit(0)).alias("rows_cut"),
+                 F.max(F.length("text")).alias("longest"),
+                 F.count("text").alias("values_before"),
+                 F.count_distinct(F.expr("left(text, width)")).alias("values_after"))
+            .select(F.lit(name).alias("table_name"), "column_name", "width", "rows_cut", "longest",
+                    "values_before", "values_after"))
+
+
+def transactions(feeds: dict[str, DataFrame]) -> DataFrame:
+    """One row per log position: distinct rows in each feed (a column named
+    after the feed's key in ``feeds``) and the first and last landing day."""
+    counted = []
+    for name, feed in feeds.items():
+        counts = [(F.count("*") if n == name else F.lit(0).cast("bigint")).alias(n) for n in feeds]
+        counted.append(feed.distinct().groupBy("cdc_lsn").agg(
+            *counts, F.min("ingest_date").alias("first_landing"), F.max("ingest_date").alias("last_landing")))
+    return (reduce(DataFrame.unionByName, counted).groupBy("cdc_lsn")
+            .agg(*[F.sum(n).alias(n) for n in feeds], F.min("first_landing").alias("first_landing"),
+                 F.max("last_landing").alias("last_landing"))
+            .withColumn("is_split", F.col("first_landing") != F.col("last_landing")))

@@ -27,7 +27,7 @@ TOP_PRODUCTS = 10
 MOVING_AVERAGE_DAYS = 30
 
 
-def _sum(col: str = "line_total") -> Column:
+def _sum(col: str | Column = "line_total") -> Column:
     return F.sum(col).cast(SUM_TYPE)
 
 
@@ -251,3 +251,95 @@ def report_date_caption(star: Star) -> DataFrame:
     return (star.date.groupBy("year").agg(F.min("date").alias("first"), F.max("date").alias("last"))
             .select("year", F.concat(F.lit("Sales Report: "), F.date_format("first", "yyyy-MM-dd"),
                                      F.lit(" to "), F.date_format("last", "yyyy-MM-dd")).alias("caption")))
+
+
+def products_bought_together(fact: DataFrame) -> DataFrame:
+    """Every pair of products that an order contains together, with its lift:
+    how much more often than chance. Orders meet themselves in a shuffle join
+    on the order, so a large order is split like any skewed key."""
+    bought = fact.select("sales_order_id", "product_id").distinct()
+    pairs = (bought.withColumnRenamed("product_id", "product_a")
+             .join(bought.withColumnRenamed("product_id", "product_b"), "sales_order_id")
+             .where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
+    orders = bought.groupBy("product_id").agg(F.count("*").alias("orders"))
+    total = bought.agg(F.count_distinct("sales_order_id").alias("_orders")).withColumn("_all", F.lit(1))
+    return (pairs.join(orders.toDF("product_a", "orders_a"), "product_a")
+            .join(orders.toDF("product_b", "orders_b"), "product_b")
+            .withColumn("_all", F.lit(1)).join(F.broadcast(total), "_all")
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                    _ratio(F.col("orders_together") * F.col("_orders"),
+                           F.col("orders_a") * F.col("orders_b")).alias("lift")))
+
+
+def _with_attributes(star: Star, columns: list[str]) -> DataFrame:
+    """Fact rows with ``order_date`` and the named dimension columns; only the
+    dimensions that hold one of them are joined."""
+    rows = star.fact.join(star.date.select(F.col("date_key").alias("order_date_key"), F.col("date").alias("order_date"),
+                                           *[c for c in columns if c in star.date.columns]), "order_date_key")
+    missing = [c for c in columns if c not in rows.columns]
+    for dim, key, how in ((star.product, "product_key", "inner"), (star.customer, "customer_key", "inner"),
+                          (star.territory, "territory_key", "left")):
+        found = [c for c in missing if c in dim.columns]
+        if found:
+            rows = rows.join(dim.select(key, *found), key, how)
+            missing = [c for c in missing if c not in found]
+    if missing:
+        raise ValueError(f"no column of the star is named {missing}")
+    return rows
+
+
+def report_page(star: Star, by: list[str], first_day: str, last_day: str,
+                filters: dict[str, list] | None = None) -> DataFrame:
+    """Sales measures per cell of the columns ``by`` for one selection.
+
+    ``filters`` maps columns of the star to their selected values (None selects
+    NULL). Each measure drops the filters that its definition drops: the
+    previous year moves the dates back by a year, ``product_share`` divides by
+    the sales of all products, and ``state_share`` by those of all states.
+    Cells without rows in the selection or its previous year are left out.
+    """
+    filters = filters or {}
+    rows = _with_attributes(star, list(dict.fromkeys([*by, *filters])))
+
+    def selected(columns) -> Column:
+        out = F.lit(True)
+        for c in columns:
+            named = [v for v in filters[c] if v is not None]
+            hit = F.coalesce(F.col(c).isin(named), F.lit(False)) if named else F.lit(False)
+            out = out & (hit | F.col(c).isNull() if None in filters[c] else hit)
+        return out
+
+    of_product = [c for c in filters if c in star.product.columns]
+    of_state = [c for c in filters if c == "state_province_name"]
+    rest = [c for c in filters if c not in of_product + of_state]
+    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    day = F.col("order_date")
+    now = day.between(first, last)
+    year_ago = day.between(F.add_months(first, -12), F.add_months(last, -12))
+    rows = (rows.where((now | year_ago) & selected(rest))
+            .withColumns({"_now": now, "_ago": year_ago, "_p": selected(of_product), "_s": selected(of_state)}))
+    hit = F.col("_now") & F.col("_p") & F.col("_s")
+
+    def total(condition: Column) -> Column:
+        return _sum(F.when(condition, F.col("line_total")))
+
+    cells = rows.groupBy(*by).agg(
+        total(hit).alias("total_sales"),
+        F.count_distinct(F.when(hit, F.col("sales_order_id"))).alias("order_count"),
+        F.count_distinct(F.when(hit, F.col("customer_key"))).alias("unique_customers"),
+        total(F.col("_ago") & F.col("_p") & F.col("_s")).alias("sales_previous_year"),
+        total(F.col("_now") & F.col("_s")).alias("_any_product"),
+        total(F.col("_now") & F.col("_p")).alias("_any_state"),
+        F.bool_or(F.col("_p") & F.col("_s")).alias("_kept"))
+    all_products = Window.partitionBy(*[c for c in by if c not in star.product.columns])
+    all_states = Window.partitionBy(*[c for c in by if c != "state_province_name"])
+    sales = F.col("total_sales")
+    return (cells.withColumns({"_any_product": F.sum("_any_product").over(all_products),
+                               "_any_state": F.sum("_any_state").over(all_states)})
+            .where("_kept")
+            .select(*by, "total_sales", "order_count", "unique_customers",
+                    _ratio(sales, F.col("order_count")).alias("average_order_value"), "sales_previous_year",
+                    growth(sales, F.col("sales_previous_year")).alias("yoy_growth"),
+                    _ratio(sales, F.col("_any_product")).alias("product_share"),
+                    _ratio(sales, F.col("_any_state")).alias("state_share")))

@@ -136,8 +136,8 @@ def calendar(bounds: DataFrame) -> DataFrame:
 
 
 def gold_fact_sales(fact: DataFrame, product: DataFrame, customer: DataFrame, dates: DataFrame,
-                    territory: DataFrame, with_fact_key: bool = True) -> DataFrame:
-    """Swap natural keys for surrogate keys. Lines of products or customers
+                    territory: DataFrame) -> DataFrame:
+    """Swap natural keys for surrogate keys, all but ``fact_key``. Lines of products or customers
     without a current version, or with an order date outside the calendar,
     drop out."""
     p = product.select("product_id", "product_key")
@@ -145,16 +145,18 @@ def gold_fact_sales(fact: DataFrame, product: DataFrame, customer: DataFrame, da
     od = dates.select(F.col("date").alias("order_date"), F.col("date_key").alias("order_date_key"))
     sd = dates.select(F.col("date").alias("ship_date"), F.col("date_key").alias("ship_date_key"))
     t = territory.select("territory_id", "territory_key")
-    rows = (fact.join(p, "product_id").join(c, "customer_id").join(od, "order_date")
+    return (fact.join(p, "product_id").join(c, "customer_id").join(od, "order_date")
             .join(sd, "ship_date", "left").join(t, "territory_id", "left")
             .select("sales_order_id", "sales_order_detail_id", "product_key", "customer_key",
                     "order_date_key", "ship_date_key", "territory_key",
                     F.col("order_qty").cast("int").alias("order_qty"), "unit_price",
                     "unit_price_discount", "line_total"))
-    if not with_fact_key:
-        return rows
-    keyed = global_row_number(rows, ["sales_order_detail_id"], "fact_key")
-    return keyed.select("fact_key", *[c for c in rows.columns])
+
+
+def number_facts(rows: DataFrame) -> DataFrame:
+    """Put ``fact_key`` before the star's fact rows. Numbering reads its input
+    three times, so pass rows that are already written."""
+    return global_row_number(rows, ["sales_order_detail_id"], "fact_key").select("fact_key", *rows.columns)
 
 
 def dropped_sales_lines(fact: DataFrame, product: DataFrame, customer: DataFrame,

@@ -13,7 +13,7 @@ from tidemart.functions.cdc import lsn_literal
 from tidemart.functions.ordering import global_row_number
 from tidemart.operators import changes
 from tidemart.schemas import CUSTOMER, FEEDS, ORDER_DETAIL, ORDER_HEADER, PRODUCT
-from tidemart.session import scratch_path
+from tidemart.session import cut_lineage, scratch_path
 from tidemart.sources import extract
 from tidemart.sources.tables import read_feed
 from tidemart.operators.control import ERROR_LOG_SCHEMA, append_error_log
@@ -91,6 +91,33 @@ def unprocessed_changes(spark: SparkSession, root: str, mark: str | None = RESUM
     return numbered.select("position", "product_id", "cdc_lsn", "cdc_seq", "cdc_op", "name", "list_price")
 
 
+def unprocessed_transactions(spark: SparkSession, root: str, mark: str | None = RESUME_MARK) -> DataFrame:
+    """Transactions of all four feeds above a mark, numbered in log order, so
+    that a resuming load can apply each one whole."""
+    names = {"product_changes": "product_cdc", "customer_changes": "customer_cdc",
+             "header_changes": "order_header_cdc", "line_changes": "order_detail_cdc"}
+    found = changes.transactions({column: changes.above_mark(read_feed(spark, root, feed), lsn_literal(mark))
+                                  for column, feed in names.items()})
+    numbered = global_row_number(cut_lineage(found, "transactions"), ["cdc_lsn"], "position")
+    return numbered.select("position", "cdc_lsn", *names, "first_landing", "last_landing", "is_split")
+
+
+# Declared widths, in characters, of the silver dimensions' text columns.
+TEXT_WIDTHS = {"product_cdc": {"name": 50, "product_number": 25, "color": 15},
+               "customer_cdc": {"account_number": 10, "customer_type": 1}}
+
+
+def conform_dimension_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Cut product and customer texts to their declared widths, set the
+    originals of cut rows aside, and report what each column loses."""
+    base = scratch_path(spark, f"conform-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}")
+    for name, widths in TEXT_WIDTHS.items():
+        conformed, originals = changes.cut_to_widths(read_feed(spark, root, name), widths)
+        conformed.write.parquet(f"{base}/{name}/conformed")
+        originals.write.parquet(f"{base}/{name}/originals")
+    return _union([changes.width_losses(read_feed(spark, root, n), n, w) for n, w in TEXT_WIDTHS.items()])
+
+
 def change_snapshot_diff(spark: SparkSession, root: str, old: str = SNAPSHOT_OLD,
                          new: str = SNAPSHOT_NEW) -> DataFrame:
     """Change rows that turn the product snapshot at ``old`` into the one at ``new``."""
@@ -275,3 +302,19 @@ SELECT n.product_id, 4, {', '.join('n.' + c.strip() for c in _BUSINESS.split(','
 FROM o JOIN n USING (product_id) WHERE ({', '.join('o.' + c.strip() for c in _BUSINESS.split(','))})
   IS DISTINCT FROM ({', '.join('n.' + c.strip() for c in _BUSINESS.split(','))})
 """
+
+CONFORM_DIMENSION_CHANGES_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, {w} AS width, count(*) FILTER (WHERE length({c}) > {w}) AS rows_cut,
+       max(length({c})) AS longest, count(DISTINCT {c}) AS values_before, count(DISTINCT left({c}, {w})) AS values_after
+FROM {t}""" for t, widths in TEXT_WIDTHS.items() for c, w in widths.items())
+
+UNPROCESSED_TRANSACTIONS_SQL = f"""
+WITH r AS ({" UNION ALL ".join(f"SELECT cdc_lsn, '{t}' AS feed, CAST(ingest_ts AS DATE) AS day FROM (SELECT DISTINCT * FROM {t})" for t in FEED_NAMES)})
+SELECT row_number() OVER (ORDER BY cdc_lsn) AS position, cdc_lsn,
+       count(*) FILTER (WHERE feed = 'product_cdc') AS product_changes,
+       count(*) FILTER (WHERE feed = 'customer_cdc') AS customer_changes,
+       count(*) FILTER (WHERE feed = 'order_header_cdc') AS header_changes,
+       count(*) FILTER (WHERE feed = 'order_detail_cdc') AS line_changes,
+       min(day) AS first_landing, max(day) AS last_landing, min(day) <> max(day) AS is_split
+FROM r WHERE cdc_lsn > unhex('{RESUME_MARK}') GROUP BY cdc_lsn
+"""

@@ -66,7 +66,7 @@ def gold_silver_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     silver = (w.fact.groupBy(F.year("order_date").alias("order_year"))
               .agg(F.count("*").alias("silver_lines"), F.sum("line_total").cast("decimal(29,4)").alias("silver_total")))
     dates = w.gold_date.select(F.col("date_key").alias("order_date_key"), F.col("year").alias("order_year"))
-    gold = (w.gold_fact(with_fact_key=False).join(dates, "order_date_key").groupBy("order_year")
+    gold = (w.star.fact.join(dates, "order_date_key").groupBy("order_year")
             .agg(F.count("*").alias("gold_lines"), F.sum("line_total").cast("decimal(29,4)").alias("gold_total")))
     dropped = (w.dropped_lines().groupBy(F.year("order_date").alias("order_year"))
                .agg(F.count("*").alias("dropped_lines"),
@@ -114,6 +114,22 @@ growth_color = _measure(measures.growth_color)
 report_date_caption = _measure(measures.report_date_caption)
 
 
+REPORT_CELL = ["country_region_name", "state_province_name", "category_name"]
+
+
+def sales_report_page(spark: SparkSession, root: str, by: list[str] = REPORT_CELL, first_day: str = "2025-04-01",
+                      last_day: str = "2025-06-30", filters: dict[str, list] | None = None) -> DataFrame:
+    """Sales measures per cell for one selection; by default individual
+    customers' second quarter of 2025, per state and category."""
+    filters = {"customer_type": ["Individual"]} if filters is None else filters
+    return measures.report_page(Warehouse.open(spark, root).star, by, first_day, last_day, filters)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that orders contain together, with their lift."""
+    return measures.products_bought_together(Warehouse.open(spark, root).fact)
+
+
 def sales_by_category_after_batch(spark: SparkSession, root: str, last_day: str = "2025-06-30") -> DataFrame:
     """Sales by category on the warehouse as it stood after ``last_day``'s
     batch; the fact meets only the product dimension."""

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.cdc import batch_id
-from tidemart.operators import control, scd2
+from tidemart.operators import control, reconciliation, scd2
 from tidemart.operators.facts import FACT_COLUMNS
+from tidemart.plans.changes import order_header_upsert
 from tidemart.plans.warehouse import Warehouse
 from tidemart.schemas import CUSTOMER, ORDER_DETAIL, PRODUCT
+from tidemart.sources.tables import read_table
 
 LATENCY_AS_OF = "2026-01-08 00:00:00"
 
@@ -58,6 +60,18 @@ def merge_audit_log(spark: SparkSession, root: str) -> DataFrame:
     return audit_log(Warehouse.open(spark, root))
 
 
+def batch_run_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing batch, its job runs against its audit rows."""
+    return reconciliation.batch_run_reconciliation(read_table(spark, root, "job_runs"),
+                                                   read_table(spark, root, "run_batches"),
+                                                   audit_log(Warehouse.open(spark, root)))
+
+
+def order_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose loaded lines do not add up to the header's total."""
+    return reconciliation.order_total_mismatches(order_header_upsert(spark, root), Warehouse.open(spark, root).fact)
+
+
 def latest_successful_batch(spark: SparkSession, root: str) -> DataFrame:
     """Highest batch id with a successful silver audit row."""
     return control.latest_successful_batch(audit_log(Warehouse.open(spark, root)))
@@ -76,7 +90,7 @@ def table_load_latency(spark: SparkSession, root: str, as_of: str = LATENCY_AS_O
 def silver_row_counts(spark: SparkSession, root: str, expected: dict[str, int] | None = None) -> DataFrame:
     """Row counts of silver and gold tables next to the caller's expectations."""
     w = Warehouse.open(spark, root)
-    tables = {**_silver_tables(w), "gold.dim_product": w.gold_product, "gold.fact_sales": w.gold_fact(False)}
+    tables = {**_silver_tables(w), "gold.dim_product": w.gold_product, "gold.fact_sales": w.star.fact}
     return control.row_counts(spark, tables, expected)
 
 

@@ -109,15 +109,16 @@ class Warehouse:
     def gold_date(self) -> DataFrame:
         return cut_lineage(star.gold_dim_date(self.feed("order_header_cdc")), "gold_dim_date")
 
-    def gold_fact(self, with_fact_key: bool = True) -> DataFrame:
-        return star.gold_fact_sales(self.fact, self.gold_product, self.gold_customer, self.gold_date,
-                                    self.gold_territory, with_fact_key=with_fact_key)
+    def gold_fact(self) -> DataFrame:
+        """The star's fact with ``fact_key``, numbered from the written rows."""
+        return star.number_facts(self.star.fact)
 
     @cached_property
     def star(self) -> star.Star:
         """The star as the measures read it (the fact without ``fact_key``)."""
-        return star.Star(fact=cut_lineage(self.gold_fact(with_fact_key=False), "gold_fact_sales"),
-                         product=self.gold_product,
+        fact = star.gold_fact_sales(self.fact, self.gold_product, self.gold_customer, self.gold_date,
+                                    self.gold_territory)
+        return star.Star(fact=cut_lineage(fact, "gold_fact_sales"), product=self.gold_product,
                          customer=self.gold_customer, territory=self.gold_territory, date=self.gold_date)
 
     def dropped_lines(self) -> DataFrame:

@@ -145,6 +145,11 @@ JOB_RUNS = T.StructType([
     T.StructField("trigger_type", T.StringType()),
 ])
 
+RUN_BATCHES = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "product_cdc": PRODUCT_CDC,
     "customer_cdc": CUSTOMER_CDC,
@@ -158,6 +163,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "state_province": STATE_PROVINCE,
     "sales_territory": SALES_TERRITORY,
     "job_runs": JOB_RUNS,
+    "run_batches": RUN_BATCHES,
 }
 
 
