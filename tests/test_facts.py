@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bruteforce import load_rows, replay_fact
 from tidemart.operators.facts import FACT_COLUMNS, FactReplay
+from tidemart.plans.incremental import StoredWarehouse, both_order_feeds
 from tidemart.sources.tables import read_feed, table_path
 
 
@@ -38,23 +39,20 @@ def test_fact_replay_matches_row_by_row(spark, data_dir, folder):
     assert got_wait == waiting
 
 
-def test_incremental_load_equals_replay(spark, odd_dir):
-    from tidemart.operators.facts import empty_fact_state, load_batch
-
+def test_loads_of_any_split_equal_the_replay(spark, odd_dir, tmp_path):
     details = read_feed(spark, odd_dir, "order_detail_cdc")
     headers = read_feed(spark, odd_dir, "order_header_cdc")
-    days = sorted(r[0] for r in details.select("ingest_date").union(headers.select("ingest_date"))
-                  .distinct().collect())[:10]
-    details = details.where(F.col("ingest_date") <= days[-1]).cache()
-    headers = headers.where(F.col("ingest_date") <= days[-1]).cache()
-    state = empty_fact_state(spark)
-    for day in days:
-        state, _ = load_batch(state, headers.where(F.col("ingest_date") == day),
-                              details.where(F.col("ingest_date") == day), day)
-        state = {k: v.checkpoint() for k, v in state.items()}
-    again, counts = load_batch(state, headers.where(F.col("ingest_date") == days[-1]),
-                               details.where(F.col("ingest_date") == days[-1]), days[-1])
-    assert counts["rows_inserted"].first()[0] == 0 and counts["rows_updated"].first()[0] == 0
+    orders = both_order_feeds(headers, details)
+    days = sorted(r[0] for r in orders.select("ingest_date").distinct().collect())
+    day, half = F.col("ingest_date"), F.pmod(F.xxhash64("cdc_lsn", "cdc_seq"), F.lit(2)) == 0
+    one, two, three = days[len(days) // 4], days[len(days) // 2], days[len(days) // 2 + 1]
+    stored = StoredWarehouse(spark, str(tmp_path / "split"))
+    runs = [orders.where(day <= one), orders.where((day > one) & (day < two)), orders.where((day == two) & half),
+            orders.where(((day == two) & ~half) | (day == three)), orders.where(day > three)]
+    for rows in runs:
+        assert stored.load_facts(rows)
     expected = _strs(FactReplay(details, headers).fact().select(FACT_COLUMNS).collect())
-    assert _strs(state["fact"].select(FACT_COLUMNS).collect()) == expected
-    assert _strs(again["fact"].select(FACT_COLUMNS).collect()) == expected
+    assert _strs(stored.fact().collect()) == expected
+    assert not stored.load_facts(runs[-1]) and not stored.load_facts(orders.limit(0))
+    assert _strs(stored.fact().collect()) == expected
+    assert stored.audit_log().count() == len(days)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.ordering import global_dense_rank, global_row_number, global_running_sum
 from tidemart.operators.control import append_error_log
 from tidemart.operators.facts import FactReplay
-from tidemart.plans.incremental import IncrementalLoader
+from tidemart.plans.incremental import StoredWarehouse
 from tidemart.schemas import PRODUCT
 from tidemart.sources.extract import changes_in_range, land_changes, read_landed
 from tidemart.sources.tables import read_feed
@@ -50,13 +50,13 @@ def test_a_day_in_two_parts_equals_the_whole_day(spark, small_dir, tmp_path):
     days = [r[0] for r in feed.groupBy("ingest_date").count().orderBy(F.desc("count"), "ingest_date").limit(2).collect()]
     first, second = ((feed.where(F.col("ingest_date") == d), d) for d in sorted(days))
     half = F.pmod(F.xxhash64("product_id"), F.lit(2)) == 0
-    parts, whole = (IncrementalLoader(spark, str(tmp_path / name)) for name in ("parts", "whole"))
-    assert parts.apply_dimension_day(PRODUCT, first[0].where(half), first[1])
-    assert parts.apply_dimension_day(PRODUCT, *second)
-    assert parts.apply_dimension_day(PRODUCT, first[0].where(~half), first[1])  # after a later day
-    assert not parts.apply_dimension_day(PRODUCT, first[0].where(half), first[1])
-    for rows, day in (first, second):
-        whole.apply_dimension_day(PRODUCT, rows, day)
+    parts, whole = (StoredWarehouse(spark, str(tmp_path / name)) for name in ("parts", "whole"))
+    assert parts.load_dimension(PRODUCT, first[0].where(half))
+    assert parts.load_dimension(PRODUCT, second[0])
+    assert parts.load_dimension(PRODUCT, first[0].where(~half))  # after a later day
+    assert not parts.load_dimension(PRODUCT, first[0].where(half))
+    for rows, _ in (first, second):
+        whole.load_dimension(PRODUCT, rows)
     columns = [c for c in whole.dimension(PRODUCT).columns if not c.endswith("_key")]
     a, b = (x.dimension(PRODUCT).select(columns) for x in (parts, whole))
     assert a.count() == b.count() > 0 and a.exceptAll(b).isEmpty()

@@ -52,10 +52,11 @@ def test_incremental_merge_equals_replay(spark, odd_dir):
     feed = read_feed(spark, odd_dir, "customer_cdc").where(F.col("ingest_date") <= days[-1]).cache()
     dim = scd2.empty_dimension(spark, CUSTOMER)
     for day in days:
-        dim, _ = scd2.merge_batch(dim, feed.where(F.col("ingest_date") == day), CUSTOMER, day)
-        dim = dim.checkpoint()
+        events = scd2.replay_events(feed.where(F.col("ingest_date") == day), CUSTOMER, dim)
+        dim = scd2.extend_versions(dim, events, CUSTOMER).checkpoint()
     # replaying the last batch again changes nothing
-    again, events = scd2.merge_batch(dim, feed.where(F.col("ingest_date") == days[-1]), CUSTOMER, days[-1])
+    events = scd2.replay_events(feed.where(F.col("ingest_date") == days[-1]), CUSTOMER, dim)
+    again = scd2.extend_versions(dim, events, CUSTOMER)
     assert events.count() == 0
     full = scd2.replay_history(feed, CUSTOMER)
     cols = CUSTOMER.columns + KEYS

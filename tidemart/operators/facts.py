@@ -218,24 +218,71 @@ def fact_rows(corrected: DataFrame) -> DataFrame:
     )
 
 
+def _correctable(stored: DataFrame, updates: DataFrame, first_day) -> DataFrame:
+    """Stored lines that ``updates`` name, as :func:`loaded_lines` gives them.
+    Orders too old to be corrected from ``first_day`` on are not read."""
+    recent = stored.where(F.col("order_date") >= F.date_sub(F.lit(first_day), CORRECTION_WINDOW_DAYS))
+    named = recent.join(updates.select("sales_order_detail_id").distinct(), "sales_order_detail_id", "left_semi")
+    return named.select("sales_order_detail_id", F.to_date("load_ts").alias("load_b"),
+                        F.struct("sales_order_id", "product_id", *MEASURES,
+                                 F.col("load_lsn").alias("cdc_lsn")).alias("ins"),
+                        F.struct(*HEADER_FIELDS, "cdc_op").alias("hdr"))
+
+
 class FactReplay:
     """The intermediate results of one replay of the fact load, reused by the
     fact itself and by its reports."""
 
-    def __init__(self, details: DataFrame, headers: DataFrame, keep=None):
+    def __init__(self, details: DataFrame, headers: DataFrame, keep=None, stored: DataFrame | None = None,
+                 first_day=None):
         """``keep(df, name)`` may materialise the two reused intermediates
-        (the line timeline and the folded corrections)."""
+        (the line timeline and the folded corrections).
+
+        To carry on from a ``stored`` fact, pass the rows of
+        :func:`carried_headers` and :func:`carried_lines` with the new ones,
+        and the first new landing day. :meth:`fact` then returns only the
+        lines that are new or offered a correction.
+        """
         keep = keep or (lambda df, name: df)
         self.details = details
         self.headers = headers
-        self.timeline = keep(line_timeline(details, headers), "line_timeline")
+        inserts = details
+        if stored is not None:
+            inserts = details.join(stored.select("sales_order_detail_id"), "sales_order_detail_id", "left_anti")
+        self.inserts = inserts
+        self.timeline = keep(line_timeline(inserts, headers), "line_timeline")
         self.loaded = loaded_lines(self.timeline)
         self.updates = distinct_updates(details)
-        self.corrected = keep(correction_log(self.loaded, self.updates), "corrected_lines")
+        corrected = correction_log(self.loaded, self.updates)
+        if stored is not None:
+            fresh = self.updates.where(F.col("ingest_date") >= F.lit(first_day))
+            corrected = corrected.unionByName(correction_log(_correctable(stored, fresh, first_day), fresh))
+        self.corrected = keep(corrected, "corrected_lines")
 
     def fact(self) -> DataFrame:
         return fact_rows(self.corrected)
 
+    def carried_headers(self) -> DataFrame:
+        """Each order's last header change, deletes included, for the next run."""
+        columns = [*HEADER_FIELDS, "cdc_lsn", "cdc_seq", "cdc_op", "ingest_date"]
+        known = self.headers.where(F.col("cdc_op").isin(OP_DELETE, OP_INSERT, OP_UPDATE_AFTER)
+                                   & F.col("sales_order_id").isNotNull())
+        return (known.groupBy("sales_order_id")
+                .agg(F.max_by(F.struct(*columns), F.struct("cdc_lsn", "cdc_seq", "cdc_op")).alias("h"))
+                .select("sales_order_id", "h.*"))
+
+    def carried_lines(self) -> DataFrame:
+        """Line changes the next run needs: the last insert of each waiting
+        line, and the updates seen so far, so that none is judged twice."""
+        columns = ["sales_order_id", "product_id", *MEASURES, "cdc_lsn", "cdc_seq", "cdc_op", "ingest_date"]
+        waiting = (self.inserts.where((F.col("cdc_op") == OP_INSERT) & F.col("sales_order_detail_id").isNotNull())
+                   .join(self.loaded.select("sales_order_detail_id"), "sales_order_detail_id", "left_anti")
+                   .groupBy("sales_order_detail_id")
+                   .agg(F.max_by(F.struct(*columns), F.struct("cdc_lsn", "cdc_seq")).alias("i"))
+                   .select("sales_order_detail_id", "i.*"))
+        seen = self.updates.withColumn("cdc_op", F.lit(OP_UPDATE_AFTER))
+        return waiting.unionByName(seen, allowMissingColumns=True)
+
     def load_counts(self) -> DataFrame:
         """Per landing day: lines loaded and lines corrected."""
         inserted = self.loaded.groupBy(F.col("load_b").alias("ingest_date")).agg(
@@ -296,103 +343,12 @@ def replay_fact(details: DataFrame, headers: DataFrame) -> DataFrame:
     return FactReplay(details, headers).fact()
 
 
-# Incremental load: one landing day applied to stored state ------------------
-
-HEADER_STATE_COLUMNS = ["sales_order_id", "img", "last_lsn", "deleted"]
-
-
-def empty_fact_state(spark) -> dict[str, DataFrame]:
-    """Empty state tables of the incremental fact load."""
-    from tidemart.schemas import ORDER_DETAIL_CDC, ORDER_HEADER_CDC
-
-    hdr_img = T.StructType([f for f in ORDER_HEADER_CDC.fields if f.name in HEADER_FIELDS]
-                           + [T.StructField("cdc_lsn", T.BinaryType()), T.StructField("cdc_seq", T.BinaryType()),
-                              T.StructField("cdc_op", T.IntegerType())])
-    ins_img = T.StructType([f for f in ORDER_DETAIL_CDC.fields
-                            if f.name in ["sales_order_id", "product_id", *MEASURES]]
-                           + [T.StructField("cdc_lsn", T.BinaryType()), T.StructField("cdc_seq", T.BinaryType())])
-    fact_fields = {f.name: f.dataType for f in ORDER_DETAIL_CDC.fields + ORDER_HEADER_CDC.fields}
-    fact_schema = T.StructType([T.StructField(c, fact_fields.get(c, {
-        "load_lsn": T.BinaryType(), "load_ts": T.TimestampNTZType(), "batch_id": T.IntegerType(),
-        "cdc_op": T.IntegerType()}.get(c))) for c in FACT_COLUMNS])
-    return {
-        "headers": spark.createDataFrame([], T.StructType([
-            T.StructField("sales_order_id", T.LongType()), T.StructField("img", hdr_img),
-            T.StructField("last_lsn", T.BinaryType()), T.StructField("deleted", T.BooleanType())])),
-        "pending_inserts": spark.createDataFrame([], T.StructType([
-            T.StructField("sales_order_detail_id", T.LongType()), T.StructField("ins", ins_img)])),
-        "pending_updates": spark.createDataFrame([], T.StructType([
-            T.StructField("sales_order_detail_id", T.LongType()), T.StructField("cdc_lsn", T.BinaryType()),
-            T.StructField("cdc_seq", T.BinaryType())]
-            + [T.StructField(m, fact_fields[m]) for m in MEASURES])),
-        "fact": spark.createDataFrame([], fact_schema),
-    }
-
-
-def load_batch(state: dict[str, DataFrame], headers: DataFrame, details: DataFrame,
-               day) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Apply one landing day's header and line changes to the stored state.
-
-    Returns the new state and one-row DataFrames of the day's counts
-    (``rows_inserted``, ``rows_updated``). Replaying an applied day changes nothing: its inserts
-    are for loaded lines and its updates are at or below ``load_lsn`` or
-    equal to the row.
-    """
-    from tidemart.operators.changes import upsert_state
-
-    day_col = F.lit(day).cast("date")
-    hdr_cols = HEADER_FIELDS
-    hdr_state = upsert_state(state["headers"], headers, "sales_order_id", hdr_cols)
-    fact = state["fact"]
-    loaded_ids = fact.select("sales_order_detail_id")
-
-    order = F.struct(F.col("ins")["cdc_lsn"], F.col("ins")["cdc_seq"])
-    new_ins = (details.where((F.col("cdc_op") == OP_INSERT) & F.col("sales_order_detail_id").isNotNull())
-               .select("sales_order_detail_id",
-                       F.struct("sales_order_id", "product_id", *MEASURES, "cdc_lsn", "cdc_seq").alias("ins")))
-    inserts = (state["pending_inserts"].unionByName(new_ins)
-               .join(loaded_ids, "sales_order_detail_id", "left_anti")
-               .groupBy("sales_order_detail_id").agg(F.max_by("ins", order).alias("ins")))
-    live = hdr_state.where(~F.col("deleted")).select(
-        F.col("sales_order_id").alias("_oid"), F.col("img").alias("hdr"))
-    matched = inserts.join(live, inserts["ins"]["sales_order_id"] == live["_oid"], "left")
-    can_load = F.col("ins")["product_id"].isNotNull() & F.col("hdr").isNotNull()
-    new_rows = matched.where(can_load).select(
-        "sales_order_detail_id", F.col("ins")["sales_order_id"].alias("sales_order_id"),
-        F.col("hdr")["customer_id"].alias("customer_id"), F.col("ins")["product_id"].alias("product_id"),
-        F.col("hdr")["order_date"].alias("order_date"), F.col("hdr")["ship_date"].alias("ship_date"),
-        F.col("hdr")["due_date"].alias("due_date"),
-        *[F.col("ins")[m].alias(m) for m in MEASURES],
-        F.col("hdr")["territory_id"].alias("territory_id"), F.col("ins")["cdc_lsn"].alias("load_lsn"),
-        batch_time(day_col).alias("load_ts"), batch_id(day_col).alias("batch_id"),
-        F.lit(OP_INSERT).alias("cdc_op"))
-    waiting = matched.where(~can_load).select("sales_order_detail_id", "ins")
-
-    new_upd = (details.where((F.col("cdc_op") == OP_UPDATE_AFTER) & F.col("sales_order_detail_id").isNotNull())
-               .select("sales_order_detail_id", "cdc_lsn", "cdc_seq", *MEASURES))
-    updates = state["pending_updates"].unionByName(new_upd).dropDuplicates(
-        ["sales_order_detail_id", "cdc_lsn", "cdc_seq"])
-    rows = fact.unionByName(new_rows)
-    judged = updates.join(rows.select("sales_order_detail_id", F.col("load_lsn").alias("_load_lsn")),
-                          "sales_order_detail_id", "left_semi")
-    still_pending = updates.join(rows.select("sales_order_detail_id"), "sales_order_detail_id", "left_anti")
-    best = (judged.groupBy("sales_order_detail_id")
-            .agg(F.max_by(F.struct("cdc_lsn", *MEASURES), F.struct("cdc_lsn", "cdc_seq")).alias("best")))
-    joined = rows.join(best, "sales_order_detail_id", "left")
-    b = F.col("best")
-    differs = ((b["order_qty"] != F.col("order_qty")) | (b["unit_price"] != F.col("unit_price"))
-               | (b["unit_price_discount"] != F.col("unit_price_discount")))
-    apply = (b.isNotNull() & (b["cdc_lsn"] > F.col("load_lsn")) & _recent(F.col("order_date"), day_col)
-             & differs)
-    corrected = joined.select(
-        *[F.when(apply, b[c]).otherwise(F.col(c)).alias(c) if c in MEASURES
-          else F.when(apply, b["cdc_lsn"]).otherwise(F.col(c)).alias(c) if c == "load_lsn"
-          else F.when(apply, batch_time(day_col)).otherwise(F.col(c)).alias(c) if c == "load_ts"
-          else F.when(apply, batch_id(day_col)).otherwise(F.col(c)).alias(c) if c == "batch_id"
-          else F.col(c) for c in FACT_COLUMNS],
-        apply.alias("_applied"))
-    new_state = {"headers": hdr_state, "pending_inserts": waiting, "pending_updates": still_pending,
-                 "fact": corrected.drop("_applied")}
-    counts = {"rows_inserted": new_rows.agg(F.count("*").alias("n")),
-              "rows_updated": corrected.agg(F.count_if("_applied").alias("n"))}
-    return new_state, counts
+def empty_fact(spark) -> DataFrame:
+    """A fact with no rows, in the stored layout."""
+    money, whole = T.DecimalType(19, 4), T.LongType()
+    types = {"sales_order_detail_id": whole, "sales_order_id": whole, "customer_id": whole, "product_id": whole,
+             "order_date": T.DateType(), "ship_date": T.DateType(), "due_date": T.DateType(),
+             "order_qty": T.ShortType(), "unit_price": money, "unit_price_discount": money, "line_total": money,
+             "territory_id": T.IntegerType(), "load_lsn": T.BinaryType(), "load_ts": T.TimestampNTZType(),
+             "batch_id": T.IntegerType(), "cdc_op": T.IntegerType()}
+    return spark.createDataFrame([], T.StructType([T.StructField(c, types[c]) for c in FACT_COLUMNS]))

@@ -12,17 +12,13 @@ Each landing day of the feed is one batch. Per batch and key the rule is:
   current one when a tracked column differs (NULLs read as a per-column
   default, text compared exactly).
 
-Two entry points share that rule, written once as Column expressions in
-:func:`decide`:
-
-* :func:`merge_batch` applies one batch to a stored dimension (incremental
-  loads and streaming micro-batches);
-* :func:`replay_history` computes the result of applying every batch in
-  landing order in a single pass. Changes are first reduced to one
-  constant-size summary per (key, landing day) with a partial aggregate, so
-  a hot key costs no more than its number of landing days; the per-key fold
-  then runs inside the JVM through Spark's ``aggregate`` higher-order
-  function.
+That rule is written once, as Column expressions in :func:`decide`.
+:func:`replay_events` applies any number of batches in landing order in a
+single pass, from nothing or from a stored dimension, which
+:func:`extend_versions` then brings up to date. Changes are first reduced to one
+constant-size summary per (key, landing day) with a partial aggregate, so a
+hot key costs no more than its number of landing days; the per-key fold then
+runs inside the JVM through Spark's ``aggregate`` higher-order function.
 """
 
 from __future__ import annotations
@@ -116,8 +112,16 @@ def _fold_types(summaries: DataFrame, spec: TableSpec) -> tuple[T.DataType, T.Da
     return tk_type, event_type
 
 
-def replay_events(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Every action taken when all landing days are applied in order.
+def _stored_state(dim: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per key of a stored dimension, what :func:`decide` needs to know."""
+    return (dim.groupBy(spec.key)
+            .agg(F.max("load_lsn").alias("thr"), F.bool_or("is_current").alias("live"),
+                 F.max_by(tracked_values(F.col, spec), F.col("is_current").cast("int")).alias("tk")))
+
+
+def replay_events(changes: DataFrame, spec: TableSpec, stored: DataFrame | None = None) -> DataFrame:
+    """Every action taken when all landing days are applied in order, starting
+    from the ``stored`` dimension, or from an empty one.
 
     Columns: key, ``b`` (landing day), ``action``, ``img`` (the image) and
     ``next_b`` (the key's next action day, NULL for its last).
@@ -139,16 +143,19 @@ def replay_events(changes: DataFrame, spec: TableSpec) -> DataFrame:
             .otherwise(acc["ev"]).alias("ev"),
         )
 
+    known = stored is not None
     start = F.struct(
-        F.lit(None).cast("binary").alias("thr"),
-        F.lit(False).alias("live"),
-        F.lit(None).cast(tk_type).alias("tk"),
+        (F.col("thr") if known else F.lit(None).cast("binary")).alias("thr"),
+        (F.coalesce("live", F.lit(False)) if known else F.lit(False)).alias("live"),
+        (F.col("tk") if known else F.lit(None).cast(tk_type)).alias("tk"),
         F.array().cast(T.ArrayType(event_type)).alias("ev"),
     )
     days = F.array_sort(F.collect_list(F.struct(
         F.col("ingest_date").alias("b"), "img", "ins_lsn", "upd_lsn")))
-    folded = (summaries.groupBy(spec.key)
-              .agg(F.aggregate(days, start, step)["ev"].alias("ev")))
+    per_key = summaries.groupBy(spec.key).agg(days.alias("days"))
+    if known:
+        per_key = per_key.join(_stored_state(stored, spec), spec.key, "left")
+    folded = per_key.select(spec.key, F.aggregate("days", start, step)["ev"].alias("ev"))
     with_next = F.transform(
         "ev", lambda e, i: F.struct(e["b"].alias("b"), e["action"].alias("action"),
                                     e["img"].alias("img"),
@@ -185,43 +192,21 @@ def merge_counts(events: DataFrame) -> DataFrame:
                  F.count_if(a.isin(OPEN_SUCCESSOR, CLOSE_DELETED)).alias("rows_closed")))
 
 
-def merge_batch(dim: DataFrame, changes: DataFrame, spec: TableSpec, day) -> tuple[DataFrame, DataFrame]:
-    """Apply one landing day's changes to a stored dimension.
+def extend_versions(dim: DataFrame, events: DataFrame, spec: TableSpec) -> DataFrame:
+    """A stored dimension after the events that :func:`replay_events` found
+    when starting from it. A key's first event closes its current version.
 
-    Returns the new dimension and the batch's events (key, ``action``).
-    Replaying an applied batch finds every change at or below the stored
-    ``load_lsn`` or equal to the current version, so it changes nothing.
+    Applying the same changes again finds no events, because each is at or
+    below the stored ``load_lsn`` or equal to the current version.
     """
-    key = spec.key
-    day_col = F.lit(day).cast("date")
-    summaries = batch_summaries(changes, spec).drop("ingest_date")
-    state = (dim.groupBy(key)
-             .agg(F.max("load_lsn").alias("thr"),
-                  F.bool_or("is_current").alias("live"),
-                  F.max_by(tracked_values(F.col, spec), F.col("is_current").cast("int")).alias("tk")))
-    actions = (summaries.join(state, key, "left")
-               .select(key, "img",
-                       decide(F.coalesce(F.col("live"), F.lit(False)), F.col("thr"), F.col("tk"),
-                              F.col("img"), F.col("ins_lsn"), F.col("upd_lsn"), spec).alias("action"))
-               .where(F.col("action") != NONE))
-    closing = actions.where(F.col("action").isin(OPEN_SUCCESSOR, CLOSE_DELETED)).select(
-        key, F.lit(True).alias("_close"))
-    t = batch_time(day_col)
-    close_now = F.col("is_current") & F.col("_close").eqNullSafe(True)
-    kept = (dim.join(closing, key, "left")
-            .select(*[F.col(c) for c in spec.columns],
-                    "valid_from",
-                    F.when(close_now, t).otherwise(F.col("valid_to")).alias("valid_to"),
-                    F.when(close_now, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
-                    "load_lsn", "load_ts",
-                    F.when(close_now, batch_id(day_col)).otherwise(F.col("batch_id")).alias("batch_id")))
-    opened = (actions.where(F.col("action").isin(OPEN_NEW, OPEN_SUCCESSOR))
-              .select(*[F.col("img")[c].alias(c) for c in spec.columns],
-                      t.alias("valid_from"), open_end().alias("valid_to"), F.lit(True).alias("is_current"),
-                      F.col("img")["cdc_lsn"].alias("load_lsn"), t.alias("load_ts"),
-                      batch_id(day_col).alias("batch_id")))
-    events = actions.select(key, F.lit(day).cast("date").alias("b"), "action")
-    return kept.unionByName(opened), events
+    closing = events.groupBy(spec.key).agg(F.min("b").alias("_close"))
+    close = F.col("is_current") & F.col("_close").isNotNull()
+    kept = dim.join(closing, spec.key, "left").select(
+        *spec.columns, "valid_from",
+        F.when(close, batch_time("_close")).otherwise(F.col("valid_to")).alias("valid_to"),
+        (F.col("is_current") & ~close).alias("is_current"), "load_lsn", "load_ts",
+        F.when(close, batch_id("_close")).otherwise(F.col("batch_id")).alias("batch_id"))
+    return kept.unionByName(versions_from_events(events, spec))
 
 
 def empty_dimension(spark, spec: TableSpec) -> DataFrame:

@@ -3,6 +3,7 @@ their audit rows, load reports and control checks."""
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,10 @@ from tidemart.functions.cdc import batch_id
 from tidemart.operators import control, reconciliation, scd2
 from tidemart.operators.facts import FACT_COLUMNS
 from tidemart.plans.changes import order_header_upsert
+from tidemart.plans.incremental import GOLD_TABLES, LOOKUPS, SILVER_TABLES, StoredWarehouse, refresh_gold
 from tidemart.plans.warehouse import Warehouse
-from tidemart.schemas import CUSTOMER, ORDER_DETAIL, PRODUCT
+from tidemart.schemas import CUSTOMER, FEEDS, ORDER_DETAIL, PRODUCT
+from tidemart.session import cut_lineage, scratch_path
 from tidemart.sources.tables import read_table
 
 LATENCY_AS_OF = "2026-01-08 00:00:00"
@@ -105,81 +108,41 @@ def lines_awaiting_header(spark: SparkSession, root: str) -> DataFrame:
     return w.fact_replay.waiting_lines(w.batch_days())
 
 
-def _store_silver(w: Warehouse, store_root: str, batch: int | None = None):
-    """Write the audit rows of the replayed silver tables, then the tables
-    themselves as the version of the latest successful batch."""
-    from tidemart.plans.incremental import IncrementalLoader, latest_batch
-    from tidemart.sources.store import VersionedStore
-
-    audit_path = IncrementalLoader(w.spark, store_root).audit_path
-    # A backfill logs every day's rows at once, in one unpartitioned write.
-    audit_log(w).write.mode("overwrite").parquet(audit_path)
-    if batch is None:
-        batch = latest_batch(w.spark.read.parquet(audit_path))
-    store = VersionedStore(w.spark, store_root)
-    entries = [(PRODUCT.silver_table, "", store.write(PRODUCT.silver_table, w.dim_product, batch)),
-               (CUSTOMER.silver_table, "", store.write(CUSTOMER.silver_table, w.dim_customer, batch)),
-               (ORDER_DETAIL.silver_table, "", store.write(ORDER_DETAIL.silver_table, w.fact, batch))]
-    store.commit(batch, entries)
-    return store, audit_path, batch
+def _new_store(spark: SparkSession) -> StoredWarehouse:
+    return StoredWarehouse(spark, scratch_path(spark, f"warehouse-{uuid.uuid4().hex}"))
 
 
 def refresh_gold_star(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the gold star from the latest successful silver state and
     report each gold table's row count."""
-    import datetime as dt
-
-    from tidemart.plans.incremental import refresh_gold
-    from tidemart.session import scratch_path
-
     w = Warehouse.open(spark, root)
-    store_root = scratch_path(spark, f"warehouse-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}")
-    store, _, batch = _store_silver(w, store_root)
-    silver_state = {t: store.read(t) for t in (PRODUCT.silver_table, CUSTOMER.silver_table,
-                                                ORDER_DETAIL.silver_table)}
-    lookups = {n: w.table(n) for n in ("product_subcategory", "product_category", "person", "customer_address",
-                                       "address", "state_province", "sales_territory")}
-    counts = refresh_gold(spark, store, batch, silver_state[PRODUCT.silver_table],
-                          silver_state[CUSTOMER.silver_table], silver_state[ORDER_DETAIL.silver_table],
-                          lookups, w.feed("order_header_cdc"), f"{store_root}/gold_audit")
-    return counts
-
-
-def warehouse_batch_run(spark: SparkSession, root: str) -> DataFrame:
-    """One whole warehouse batch into a fresh store: extract the changes above
-    the stored marks, stage them, merge both dimensions and load the fact
-    (applying every landed day in order), rebuild gold, log audit rows and
-    advance the marks. Returns the row count of every table written."""
-    import datetime as dt
-
-    from tidemart.operators import changes as change_ops
-    from tidemart.plans.changes import run_extract
-    from tidemart.plans.incremental import refresh_gold
-    from tidemart.session import scratch_path
-    from tidemart.sources.extract import read_landed
-
-    base = scratch_path(spark, f"batch-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}")
-    bronze, marks = f"{base}/bronze", f"{base}/marks"
-    run_extract(spark, root, bronze, marks, marks={})
-
-    class Landed(Warehouse):
-        def feed(self, name):
-            return read_landed(spark, bronze, super().feed(name).drop("ingest_ts"), name).drop("table_name")
-
-    w = Landed(spark, root)
-    staged = {s.name: change_ops.stage_changes(w.feed(s.name), s) for s in (PRODUCT, CUSTOMER, ORDER_DETAIL)}
-    for name, df in staged.items():
-        df.write.mode("overwrite").parquet(f"{base}/staging/{name}")
-    batch = int(dt.date.today().strftime("%Y%m%d"))
-    store, _, batch = _store_silver(w, f"{base}/store", batch)
-    lookups = {n: w.table(n) for n in ("product_subcategory", "product_category", "person", "customer_address",
-                                       "address", "state_province", "sales_territory")}
-    gold = refresh_gold(spark, store, batch, store.read(PRODUCT.silver_table), store.read(CUSTOMER.silver_table),
-                        store.read(ORDER_DETAIL.silver_table), lookups, w.feed("order_header_cdc"),
-                        f"{base}/gold_audit")
-    silver_counts = control.row_counts(spark, {t: store.read(t) for t in (
-        PRODUCT.silver_table, CUSTOMER.silver_table, ORDER_DETAIL.silver_table)}).select("table_name", "actual_rows")
-    staged_counts = control.row_counts(spark, {f"staging.{n}": spark.read.parquet(f"{base}/staging/{n}")
-                                               for n in staged}).select("table_name", "actual_rows")
-    return (staged_counts.unionByName(silver_counts)
-            .withColumnRenamed("actual_rows", "row_count").unionByName(gold))
+    batch = control.latest_successful_batch(audit_log(w)).first()[0]
+    return refresh_gold(spark, _new_store(spark).store, batch, w.dim_product, w.dim_customer, w.fact,
+                        {n: w.table(n) for n in LOOKUPS}, w.feed("order_header_cdc"))
+
+
+def warehouse_batch_run(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """One whole warehouse batch: load what landed since the marks stored under
+    ``store_root`` (a new store by default) into staging, silver and gold, log
+    it and advance the marks. Returns the row count of every table."""
+    stored = _new_store(spark) if store_root is None else StoredWarehouse(spark, store_root)
+    stored.run_batch(root)
+    return stored.row_counts([f"staging.{n}" for n in FEEDS] + SILVER_TABLES + GOLD_TABLES)
+
+
+def resume_warehouse_batch(spark: SparkSession, root: str, first_run_until: str = "2025-06-30") -> DataFrame:
+    """Load a warehouse up to a landing day, then carry on from the stored
+    tables with the later days, and report what each table gained."""
+    stored = _new_store(spark)
+    tables = SILVER_TABLES + GOLD_TABLES
+    stored.run_batch(root, first_run_until)
+    before = cut_lineage(stored.row_counts(tables).withColumnRenamed("row_count", "rows_before"), "rows_before")
+    stored.run_batch(root)
+    after = stored.row_counts(tables).withColumnRenamed("row_count", "rows_after")
+    loaded = int(first_run_until.replace("-", ""))
+    silver = {PRODUCT.silver_table: stored.dimension(PRODUCT), CUSTOMER.silver_table: stored.dimension(CUSTOMER),
+              ORDER_DETAIL.silver_table: stored.fact()}
+    written = control.row_counts(spark, {t: df.where(F.col("batch_id") > loaded) for t, df in silver.items()})
+    return (before.join(after, "table_name")
+            .join(written.select("table_name", F.col("actual_rows").alias("_written")), "table_name", "left")
+            .select("table_name", "rows_before", "rows_after", F.coalesce("_written", "rows_after").alias("rows_written")))
