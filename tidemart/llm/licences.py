@@ -153,13 +153,13 @@ def scan_licences(docs: DataFrame, phrases: dict[str, str] | None = None,
                 words = (text or b"").translate(_FOLD).split()
                 folded = b" " + b" ".join(words) + b" "
                 found = [(at, label) for p, label in sought for at in _places(folded, p)]
-                starts = [folded.count(b" ", 0, at) for at, _ in found]
+                ends = [folded.count(b" ", 0, edge(found)[0]) for edge in (min, max)] if found else [None, None]
                 base = {label for _, label in found}
                 own = {label for label, a in automata
                        if any(a.accepts_prefix(_words_from(folded, at)) for at in _places(folded, a.opening))}
                 out.append({
                     "doc_id": doc_id, "n_words": len(words), "n_base": len(found),
-                    "first_word": min(starts, default=None), "last_word": max(starts, default=None),
+                    "first_word": ends[0], "last_word": ends[1],
                     "base_labels": ",".join(sorted(base)), "labels": ",".join(sorted(base | own)),
                     "score": 1.0 if own else 0.5 if base else 0.0,
                 })
