@@ -67,3 +67,13 @@ def test_a_chain_of_links_is_one_class(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(100, 101)], "a long, b long")
     got = {r.node: r.label for r in near_duplicates.connect(links).collect()}
     assert got == {k: 1 for k in range(1, 41)} | {100: 100, 101: 100}
+
+
+def test_altered_copies_of_a_common_text_stay_together(spark):
+    # one text in nine is this one, each time with two other words far apart
+    base = words(7, 100)
+    rows = [(k, " ".join(words(1000 + k, 100))) for k in range(540)]
+    for k in range(0, 540, 9):
+        rows[k] = k, " ".join([*base[:30], f"x{k}", *base[31:70], f"y{k}", *base[71:]])
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(frame(spark, rows)).collect()}
+    assert all(got[k] == (0 if k % 9 == 0 else k) for k in range(540))

@@ -51,10 +51,12 @@ def _distinct(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def shingle_rarity(texts: DataFrame) -> np.ndarray:
-    """The inverse document frequency behind each counter, over all texts.
+    """The weight behind each counter: 1 plus the inverse document frequency over all
+    texts, scaled to at most 1.
 
-    Chance company in a counter is taken off, so that shingles of few documents
-    weigh alike and only widespread ones weigh less.
+    The weight of a text that is copied very often falls no lower than half, so
+    that its altered copies still draw alike. Chance company in a counter is taken
+    off, and shingles of few documents weigh alike.
     """
     schema = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("counts", pa.binary()), ("texts", pa.int64())])
 
@@ -88,8 +90,9 @@ def shingle_rarity(texts: DataFrame) -> np.ndarray:
     if not merged:
         return np.ones(COUNTERS, np.float32)
     counts = np.concatenate([np.frombuffer(r.counts, "<i8") for r in sorted(merged, key=lambda r: r.block)])
-    usual = np.median(counts)
-    return np.log((merged[0].texts + 2) / np.maximum(counts - usual - 4 * np.sqrt(usual), 1)).astype(np.float32)
+    usual, most = np.median(counts), merged[0].texts + 2
+    holders = np.maximum(counts - usual - 4 * np.sqrt(usual), 1)
+    return (1 + np.log(most / holders) / np.log(most)).astype(np.float32)
 
 
 class Sampler:
@@ -138,10 +141,15 @@ def _band_keys(draws: np.ndarray) -> np.ndarray:
 
 
 def _similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two sets of (sorted shingles, weights)."""
+    """Jaccard similarity of two sets of (sorted shingles, weights), weighted or plain.
+
+    The larger counts: wording that many altered copies share looks common, and
+    its weight alone would part them.
+    """
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
     shared = np.minimum(a[1][i], b[1][j]).sum()
-    return float(shared / max(a[1].sum() + b[1].sum() - shared, 1e-9))
+    return max(float(shared / max(a[1].sum() + b[1].sum() - shared, 1e-9)),
+               len(i) / max(len(a[0]) + len(b[0]) - len(i), 1))
 
 
 def connect(links: DataFrame) -> DataFrame:
