@@ -109,3 +109,39 @@ def test_products_bought_together(spark):
                                  "sales_order_id long, product_id long")
     rows = {tuple(r)[:5]: r["lift"] for r in measures.products_bought_together(fact).collect()}
     assert rows == {(7, 8, 2, 3, 2): 4 * 2 / 6, (7, 9, 1, 3, 2): 4 / 6}
+
+
+def test_product_share_of_a_year(star):
+    assert _map(measures.product_sales_share(star, 2023), "product_name", "share") == {"A": 0.625, "B": 0.375}
+
+
+def test_unique_customers(star):
+    exact = {(r["year"], r["month"]): r["unique_customers"] for r in measures.unique_customers_by_month(star).collect()}
+    assert exact == {(2023, 1): 1, (2023, 3): 1, (2024, 1): 2}
+    rough = measures.approx_unique_customers_by_month(star).collect()
+    assert {(r["year"], r["month"]): r["unique_customers_approx"] for r in rough} == exact
+
+
+def test_segment_thresholds(spark, star):
+    totals = ["10000", "9999.99", "5000", "4999.99", "1000", "999.99", None]
+    rows = spark.createDataFrame([(k, t and Decimal(t)) for k, t in enumerate(totals)], "k int, total decimal(19,4)")
+    labels = [r["s"] for r in rows.select("k", measures.segment_of(F.col("total")).alias("s")).orderBy("k").collect()]
+    assert labels == ["High Value", "Medium Value", "Medium Value", "Low Value", "Low Value", "At Risk", "At Risk"]
+    assert [tuple(r) for r in measures.customer_segment_sizes(star).collect()] == [("At Risk", 4, 1400)]
+
+
+def test_states_and_quantities(star):
+    assert _map(measures.sales_by_state(star), "state_province_name", "total_sales") == {"S1": 500, "S2": 900, "S3": None}
+    assert _map(measures.total_quantity_by_category(star), "category_name", "total_quantity") == {"X": 4, None: 1}
+
+
+def test_earlier_periods_and_captions(star):
+    def by_month(df, value):
+        return {(r["year"], r["month"]): r[value] for r in df.collect()}
+
+    month = by_month(measures.sales_previous_month(star), "sales_previous_month")
+    assert len(month) == 24 and month[(2023, 1)] is None and month[(2023, 2)] == 400 and month[(2024, 2)] == 600
+    year = by_month(measures.sales_previous_year(star), "sales_previous_year")
+    assert len(year) == 24 and year[(2023, 3)] is None and year[(2024, 1)] == 400 and year[(2024, 3)] == 400
+    assert _map(measures.report_date_caption(star), "year", "caption") == {
+        y: f"Sales Report: {y}-01-01 to {y}-12-31" for y in (2023, 2024)}

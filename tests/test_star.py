@@ -49,3 +49,35 @@ def test_fact_keys_and_dropped_lines(spark):
     dropped = star.dropped_sales_lines(fact, product, customer, dates).collect()
     assert {r.sales_order_detail_id: r.reason for r in dropped} == {
         4: "product not current", 5: "customer not current", 6: "order date outside calendar"}
+
+
+def test_products_territories_and_calendar(spark):
+    later = dt.datetime(2025, 6, 1)
+    versions = spark.createDataFrame(
+        [(7, "B", 1, later, ERA[1], True), (7, "A", 1, ERA[0], later, False), (5, "C", None, *ERA, True),
+         (6, "gone", 1, ERA[0], later, False), (8, "D", 2, *ERA, True)],
+        "product_id long, name string, product_subcategory_id int, " + SPAN).selectExpr(
+        "*", "'N' product_number", "'Red' color", "1.0 standard_cost", "2.0 list_price")
+    subcategory = spark.createDataFrame([(1, 3, "Road"), (2, None, "Loose")],
+                                        "product_subcategory_id int, product_category_id int, name string")
+    category = spark.createDataFrame([(3, "Bikes")], "product_category_id int, name string")
+    shown = "product_key", "product_id", "product_name", "subcategory_name", "category_name"
+    current = star.gold_dim_product(versions, subcategory, category).select(*shown).orderBy("product_key")
+    assert [tuple(r) for r in current.collect()] == [
+        (1, 5, "C", None, None), (2, 7, "B", "Road", "Bikes"), (3, 8, "D", "Loose", None)]
+    history = star.gold_dim_product(versions, subcategory, category, current_only=False).orderBy("product_key")
+    assert [(r.product_key, r.product_name) for r in history.collect()] == [
+        (1, "C"), (2, "gone"), (3, "A"), (4, "B"), (5, "D")]
+
+    territory = spark.createDataFrame([(4, "T4", "US", "G"), (2, "T2", "FR", None)],
+                                      "territory_id int, name string, country_region_code string, territory_group string")
+    rows = star.gold_dim_territory(territory).orderBy("territory_key").collect()
+    assert [(r.territory_key, r.territory_id, r.territory_name, r.group_name) for r in rows] == [
+        (1, 2, "T2", None), (2, 4, "T4", "G")]
+
+    headers = spark.createDataFrame([(dt.date(2023, 12, 30), dt.date(2024, 1, 9), None)],
+                                    "order_date date, due_date date, ship_date date")
+    days = {r.date_key: r for r in star.gold_dim_date(headers).collect()}
+    assert len(days) == 365 + 366 and min(days) == 20230101 and max(days) == 20241231
+    assert (days[20240229].quarter_name, days[20240229].month_name) == ("Q1", "February")
+    assert star.gold_dim_date(headers.limit(0)).count() == 0
