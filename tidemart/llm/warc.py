@@ -6,6 +6,7 @@ payload) and a metadata record, tied together by ``WARC-Concurrent-To``.
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -36,7 +37,7 @@ def _record(kind, record_id, content_type, block, *headers):
 
 
 def write_archives(captures: DataFrame, path: str, records_per_file: int = 6000) -> None:
-    """Write captures (``capture_id``, ``uri``, ``payload``) as WARC files under ``path``.
+    """Write captures (``capture_id``, ``uri``, ``payload``) as gzipped WARC files under ``path``.
 
     Of the captures with equal payloads of at least ``REVISIT_BYTES`` bytes, the
     one with the smallest id becomes a response and the others revisit it. NULL
@@ -68,7 +69,8 @@ def write_archives(captures: DataFrame, path: str, records_per_file: int = 6000)
                        F.concat(F.lit("capture: "), F.col("capture_id").cast("string"), F.lit("\r\n")),
                        ("WARC-Target-URI", uri), ("WARC-Concurrent-To", name("response")))
     (rows.select(F.explode(F.array(request, response, metadata)).alias("value"))
-     .write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records_per_file).text(path))
+     .write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records_per_file)
+     .option("compression", "gzip").text(path))
 
 
 def _parse(content: bytes) -> Iterator[dict]:
@@ -95,15 +97,16 @@ def _parse(content: bytes) -> Iterator[dict]:
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """One row per record of the WARC files under ``path``; a damaged file raises an error.
+    """One row per record of the WARC files under ``path``, gzipped or plain; a damaged file
+    raises an error.
 
     Without ``payloads`` their bytes are checked and measured but not returned.
     """
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                rows = []
-                for row in _parse(content.as_py()):
+                rows, archive = [], content.as_py()
+                for row in _parse(gzip.decompress(archive) if archive.startswith(b"\x1f\x8b") else archive):
                     rows.append(row if payloads else row | {"payload": None})
                     if len(rows) == 1000:
                         yield pa.RecordBatch.from_pylist(rows, schema=_ARROW)
