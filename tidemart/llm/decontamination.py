@@ -67,7 +67,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_coverage: float = LE
     place there) and ``changed`` (whether a number, name or unit differs). A
     match needs ``least_coverage``, and each value of the item must stand for one
     value of the document throughout. Items shorter than a window match only
-    documents that are as short. Windows made mostly of placeholders say nothing
+    documents that are as short, and those of fewer than ``WINDOW + STRIDE - 1``
+    words can be missed inside longer ones. Windows made mostly of placeholders say nothing
     and are skipped.
 
     Rows without id or text match nothing; repeated documents and items are
