@@ -101,3 +101,18 @@ def test_the_forest_tells_keys_from_numbers_in_held_out_findings(spark):
     judged = secrets.classify(found.where("doc_id >= 200").drop("is_secret"), model)
     assert judged.where("is_secret <> (doc_id % 2 = 0)").count() == 0
     assert secrets.scan_secrets(frame(spark, [None, "", "short 123"]), model).count() == 0
+
+
+def test_neighbouring_candidates_and_unspaced_names_are_found(spark):
+    # made-up credentials and addresses
+    key, mail = "9f8e7d6c5b4a39281706", "someone.else42@example.org"
+    texts = [f'{mail}, token = "{key}" {key}', f"api_key={key}", f"a\nenv:api.token:{key}=\nb", f"https://example.org/{key}",
+             "fe80:0000:0000:0000:0202:b3ff:fe1e:8329", "password=short123456", "x" * 50 + f" {key}"]
+    got = [(r.doc_id, r.before, r.candidate, r.after) for r in
+           secrets.find_candidates(frame(spark, texts)).orderBy("doc_id", "at").collect()]
+    assert got == [
+        (0, "", mail, f', token = "{key}'[:20]), (0, f'{mail}, token = "'[-40:], key, f'" {key}'[:20]),
+        (0, f'{mail}, token = "{key}" '[-40:], key, ""), (1, "api_key=", key, ""), (2, "env:api.token:", key + "=", ""),
+        (3, "", texts[3], ""), (4, "", texts[4], ""), (5, "", texts[5], ""), (6, "x" * 39 + " ", key, "")]
+    features = secrets.describe(secrets.find_candidates(frame(spark, texts[1:2]))).first()
+    assert features.near_secret == features.assigned == 1

@@ -15,9 +15,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A run of at least 16 characters that credentials are made of, with a digit,
-#: and up to 40 characters before and 20 after it.
-CANDIDATE = r"([^\n]{0,40}?)(?<![A-Za-z0-9+/=_.@:\-])((?=[A-Za-z+/=_.@:\-]{0,80}[0-9])[A-Za-z0-9+/=_.@:\-]{16,})([^\n]{0,20})"
+#: A run of at least 16 characters that credentials are made of, with a digit, and
+#: up to 40 characters before and 20 after it. Only the run itself is consumed, so
+#: that neighbours on a line are all found.
+CANDIDATE = (r"(?<![A-Za-z0-9+/=_.@:\-])(?=[A-Za-z+/=_.@:\-]{0,80}[0-9])(?=[A-Za-z0-9+/=_.@:\-]{16})"
+             r"(?<=((?<![^\n])[^\n]{0,39}|[^\n]{40}))([A-Za-z0-9+/=_.@:\-]{16,})(?=([^\n]{0,20}))")
+#: The name in ``name=value`` or ``name:value``, if the value alone is a candidate.
+#: Addresses (``https://``, ``fe80:0:``) have none.
+NAME = (r"^((?![0-9A-Fa-f]{1,4}:)(?:[A-Za-z_][A-Za-z0-9_.\-]*[=:](?!//))+)"
+        r"(?=[A-Za-z+/=_.@:\-]{0,80}[0-9])[A-Za-z0-9+/=_.@:\-]{16,}$")
 #: Words that stand beside credentials.
 NEAR_SECRETS = r"(?i)(token|secret|passw|pwd|api.?key|auth|credential|private|bearer)"
 #: Common letter pairs of words; random strings have few of them.
@@ -30,12 +36,15 @@ FEATURES = ["length", "digits", "capitals", "distinct", "switches", "word_pairs"
 def find_candidates(docs: DataFrame) -> DataFrame:
     """One row per candidate: ``doc_id``, ``candidate`` and the text around it.
 
-    NULL texts have none, and repeated rows repeat theirs.
+    A name that the candidate is assigned to belongs to the text ``before`` it, also
+    without a space between. NULL texts have none, and repeated rows repeat theirs.
     """
-    found = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-    rows = docs.where(F.col("text").rlike(r"[A-Za-z0-9+/=_.@:\-]{16}")).select("doc_id", F.posexplode(found).alias("at", "span"))
-    part = lambda k: F.regexp_extract("span", CANDIDATE, k)
-    return rows.select("doc_id", "at", part(1).alias("before"), part(2).alias("candidate"), part(3).alias("after"))
+    part = lambda k: F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(k))
+    found = F.arrays_zip(part(1).alias("before"), part(2).alias("word"), part(3).alias("after"))
+    rows = (docs.where(F.col("text").rlike(r"[A-Za-z0-9+/=_.@:\-]{16}")).select("doc_id", F.posexplode(found).alias("at", "span"))
+            .select("doc_id", "at", "span.*").withColumn("name", F.regexp_extract("word", NAME, 1)))
+    return rows.select("doc_id", "at", F.concat("before", "name").alias("before"),
+                       F.expr("substring(word, length(name) + 1)").alias("candidate"), "after")
 
 
 def describe(findings: DataFrame) -> DataFrame:
