@@ -77,3 +77,12 @@ def test_altered_copies_of_a_common_text_stay_together(spark):
         rows[k] = k, " ".join([*base[:30], f"x{k}", *base[31:70], f"y{k}", *base[71:]])
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(frame(spark, rows)).collect()}
     assert all(got[k] == (0 if k % 9 == 0 else k) for k in range(540))
+
+
+def test_links_inside_a_family_with_one_template_are_found(spark, monkeypatch):
+    # all texts share a template and are 77 % alike; each odd one and that before it are 83 % alike
+    template = words(5, 174)
+    rows = [(k, " ".join(template + words(100 + k // 2, 8) + words(1000 + k, 18))) for k in range(60)]
+    monkeypatch.setattr(near_duplicates, "TILE", 16)
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(frame(spark, rows)).collect()}
+    assert got == {k: k // 2 * 2 for k in range(60)}

@@ -28,6 +28,9 @@ COUNTERS = 1 << 18
 BLOCKS = 16
 #: Most ids that are broadcast to select texts; more are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Texts of one band that are compared with each other in one place; more are dealt
+#: out as pairs of such groups.
+TILE = 512
 #: Text bytes hashed at a time.
 SLICE_BYTES = 4 << 20
 
@@ -197,10 +200,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     copies = signed.groupBy("digest").agg(F.min("doc_id").alias("first"))
     bands = cut_lineage(signed.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
                         .select("doc_id", F.explode("keys").alias("key")).distinct(), "bands")
-    leaders = (bands.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
+    leaders = (bands.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
                .where("a < last").drop("last"))
-    pairs = cut_lineage(bands.join(leaders, "key").where("a < doc_id")
-                        .select("a", F.col("doc_id").alias("b")).distinct(), "pairs")
+    held = cut_lineage(bands.join(leaders, "key"), "held-bands")
+    pairs = cut_lineage(held.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct(), "pairs")
 
     paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     if pairs.count() <= BROADCAST_ROWS:
@@ -220,9 +223,57 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
                 yield part.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     side = lambda name: chosen.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    links = (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-             .mapInArrow(compare, "a long, b long"))
+    links = cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+                        .mapInArrow(compare, "a long, b long"), "links")
+
+    # texts unlike the smallest id of their band can still be like each other
     classes = connect(links)
+    mixed = (held.where("n > 2").select("key", "doc_id", "n").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+             .withColumn("label", F.coalesce("label", "doc_id")))
+    mixed = cut_lineage(mixed.join(mixed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+                                   .where("low < high").select("key"), "key"), "mixed-bands")
+
+    def search(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, label, tile = (table.column(c).to_numpy().copy() for c in ("doc_id", "label", "tile"))
+        key, x, y = (table.column(c)[0].as_py() for c in ("key", "x", "y"))
+        todo = np.triu(label[:, None] != label, 1)
+        if x != y:
+            todo &= tile[:, None] != tile
+        # a pair that shares several bands is compared in that of the smallest key
+        holders: dict[int, list[int]] = {}
+        for k, keys in enumerate(table.column("keys").to_pylist()):
+            for other in keys:
+                if other < key:
+                    holders.setdefault(other, []).append(k)
+        for rows in holders.values():
+            if len(rows) > 1:
+                todo[np.ix_(rows, rows)] = False
+        found = []
+        if todo.any():
+            hashes, owner, weights = weighted(table.column("text").chunk(0))
+            distinct, place = np.unique(hashes, return_inverse=True)
+            add = lambda x: np.bincount(owner, x, len(ids))
+            sizes, sums, own = add(None), add(weights), np.zeros(len(distinct))
+            for i in np.flatnonzero(todo.any(axis=1)):
+                # both similarities of one text to all others at once, as in _similarity
+                mine = slice(*np.searchsorted(owner, [i, i + 1]))
+                own[place[mine]] = weights[mine]
+                both = own[place]
+                shared, common = add(np.minimum(both, weights)), add(both > 0)
+                own[place[mine]] = 0
+                alike = np.maximum(shared / np.maximum(sums[i] + sums - shared, 1e-9),
+                                   common / np.maximum(sizes[i] + sizes - common, 1)) >= similarity
+                found += [(ids[i], ids[j]) for j in np.flatnonzero(alike & todo[i] & (label != label[i]))]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    keys = mixed.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    more = (mixed.withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+            .select("key", "doc_id", "label", "tile", F.least("tile", "other").alias("x"), F.greatest("tile", "other").alias("y"))
+            .join(keys.join(chosen, "doc_id"), "doc_id").groupBy("key", "x", "y").applyInArrow(search, "a long, b long"))
+    classes = connect(links.union(cut_lineage(more, "further-links")))
     return (signed.select("doc_id", "digest").join(copies, "digest")
             .join(classes.withColumnRenamed("node", "first"), "first", "left")
             .select("doc_id", F.coalesce("label", "first").alias("class_id")))
