@@ -62,10 +62,10 @@ class Router(NamedTuple):
 def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` rows with the largest inner product with each row, itself left out."""
     found = []
-    for at in range(0, len(vectors), 1000):
-        near = vectors[at:at + 1000] @ vectors.T
+    for at in range(0, len(vectors), 256):
+        near = vectors[at:at + 256] @ vectors.T
         near[np.arange(len(near)), np.arange(at, at + len(near))] = -np.inf
-        found.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
+        found.append(np.argpartition(-near, k - 1, axis=1)[:, :k].copy())  # a view would hold the whole block
     return np.concatenate(found)
 
 
