@@ -2,6 +2,7 @@
 category, D in Y and unsold; customer c4 without sales; calendar 2023-2024."""
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -145,3 +146,39 @@ def test_earlier_periods_and_captions(star):
     assert len(year) == 24 and year[(2023, 3)] is None and year[(2024, 1)] == 400 and year[(2024, 3)] == 400
     assert _map(measures.report_date_caption(star), "year", "caption") == {
         y: f"Sales Report: {y}-01-01 to {y}-12-31" for y in (2023, 2024)}
+
+
+def test_trend_page_keeps_earlier_periods(star):
+    rows = measures.trend_page(star, ["category_name"], "2024-01-05", "2024-02-10", {"state_province_name": ["S1", "S2"]}).collect()
+    got = {(r["category_name"], r["month"]): r for r in rows}
+    assert set(got) == {(c, m) for c in ("X", "Y", None) for m in (1, 2)}
+    january = got["X", 1]
+    assert (january["total_sales"], january["sales_mtd"], january["sales_previous_month"]) == (100, 100, None)
+    assert (january["sales_previous_year"], january["yoy_growth"]) == (400, -0.75)  # 5 to 31 January 2023
+    assert january["moving_average"] == 100 and (january["first_date"], january["last_date"]) == (D(2024, 1, 5), D(2024, 1, 31))
+    february = got["X", 2]
+    assert (february["total_sales"], february["sales_ytd"], february["sales_previous_month"], february["mom_growth"]) == (None, 100, 100, -1)
+    assert got[None, 1]["total_sales"] == 500 and got["Y", 1]["sales_ytd"] is None
+    days = measures.trend_page(star, [], "2024-01-09", "2024-01-21", each="day").orderBy("last_date").collect()
+    want = [r["sales_mtd"] for r in measures.sales_month_to_date(star).where("date between '2024-01-09' and '2024-01-21'").orderBy("date").collect()]
+    assert [r["sales_mtd"] for r in days] == want and want[0] is None and want[-1] == 600
+    assert measures.trend_page(star, ["customer_id"], "2024-01-01", "2024-01-31", {"category_name": [None]}).where("total_sales = 500").count() == 1
+
+
+def test_customer_page_ranks_among_all_customers(star):
+    star = replace(star, customer=star.customer.withColumn("full_name", F.lit("n")))
+    rows = measures.customer_page(star, "2023-01-01", "2023-12-31", {"category_name": ["X"], "state_province_name": ["S1", "S3"]}).collect()
+    got = {r["customer_id"]: (r["total_sales"], r["order_count"], r["sales_rank"], r["segment"]) for r in rows}
+    # 102, who is not selected, has 400 as well
+    assert got == {101: (400, 1, 1, "At Risk"), 103: (None, 0, 2, "At Risk"), 104: (None, 0, 2, "At Risk")}
+
+
+def test_stored_bitmaps_count_customers_of_any_range(spark, star):
+    far = star.fact.withColumn("customer_key", F.when(F.col("customer_key") == 1, 70_000).otherwise(F.col("customer_key")).cast("long"))
+    wide = replace(star, fact=far, customer=star.customer.withColumn("customer_key", F.expr("if(customer_key = 1, 70000, customer_key)")))
+    daily = measures.daily_customers(wide, ["category_name"])
+    for first, last in ((None, None), ("2023-01-10", "2023-01-10"), ("2023-02-01", "2024-01-15"), ("2030-01-01", None)):
+        rows = measures._with_attributes(wide, ["category_name"]).where(
+            F.col("order_date").between(F.lit(first or "0001-01-01").cast("date"), F.lit(last or "9999-01-01").cast("date")))
+        want = _map(rows.groupBy("category_name").agg(F.count_distinct("customer_key").alias("n")), "category_name", "n")
+        assert _map(measures.unique_customers(daily, ["category_name"], first, last), "category_name", "unique_customers") == want

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemart.functions.ordering import global_dense_rank, global_row_number, global_running_sum
@@ -9,24 +10,65 @@ from tidemart.operators.control import append_error_log
 from tidemart.operators.facts import FactReplay
 from tidemart.plans.incremental import StoredWarehouse
 from tidemart.schemas import PRODUCT
-from tidemart.sources.extract import changes_in_range, land_changes, read_landed
+from tidemart.sources.extract import LandingArea, changes_in_range
+from tidemart.sources.store import VersionedStore
 from tidemart.sources.tables import read_feed
 
 
 def test_two_extracts_of_one_landing_day_keep_all_rows(spark, small_dir, tmp_path):
-    feed = read_feed(spark, small_dir, "product_cdc").where("cdc_op <> 3").drop("ingest_ts")
-    marks = [r[0] for r in feed.select("cdc_lsn").distinct().orderBy("cdc_lsn").collect()]
+    feed = read_feed(spark, small_dir, "product_cdc").where("cdc_op <> 3")
+    marks = [bytes(r[0]) for r in feed.select("cdc_lsn").distinct().orderBy("cdc_lsn").collect()]
     day = feed.withColumn("ingest_date", F.lit(dt.date(2025, 1, 1)))
-    path, middle, last = str(tmp_path / "landed"), marks[len(marks) // 2], marks[-1]
-    for mark, upper in ((None, middle), (middle, last), (middle, last)):  # the second range runs twice
-        land_changes(changes_in_range(day, mark, upper), path, "product_cdc", mark, upper)
-    assert read_landed(spark, path, day, "product_cdc").count() == feed.count()
+    area, middle, last = LandingArea(spark, str(tmp_path / "landed")), marks[len(marks) // 2], marks[-1]
+    for start, end in ((None, middle), (middle, last), (middle, last)):  # the second range runs twice
+        area.finish("product_cdc", start, end, area.land(changes_in_range(day, start, end), "product_cdc"))
+    landed = area.read("product_cdc", PRODUCT.schema)
+    assert landed.count() == feed.count() and area.mark("product_cdc") == last
+    area.finish("product_cdc", None, middle, area.land(changes_in_range(day, None, middle), "product_cdc"))
+    assert area.read("product_cdc", PRODUCT.schema).count() == changes_in_range(feed, None, middle).count()
+
+
+def test_a_failed_extract_runs_again_with_newer_changes(spark, small_dir, tmp_path):
+    feeds = {n: read_feed(spark, small_dir, n) for n in ("product_cdc", "customer_cdc")}
+    early = {n: f.where("ingest_date < '2025-01-01'") for n, f in feeds.items()}
+    area = LandingArea(spark, str(tmp_path / "landed"))
+    first = area.extract(early)
+    store, area.finish = area.finish, None  # the second run lands rows, then fails
+    with pytest.raises(TypeError):
+        area.extract({n: f.where("ingest_date < '2025-06-01'") for n, f in feeds.items()})
+    assert area.mark("product_cdc") == first
+    assert area.read("product_cdc", PRODUCT.schema).count() == early["product_cdc"].where("cdc_op <> 3").count()
+    area.finish = store
+    assert area.extract(feeds) > first
+    columns = PRODUCT.schema.names
+    got, want = area.read("product_cdc", PRODUCT.schema), feeds["product_cdc"].where("cdc_op <> 3")
+    missed = want.join(area.extracts().where("run = 1").select("to_lsn").limit(1), want.cdc_lsn > F.col("to_lsn"), "left_semi")
+    late = want.where("ingest_date >= '2025-01-01'").exceptAll(missed).select(columns)  # landed late, below the first mark
+    assert got.select(columns).unionByName(late).exceptAll(want.select(columns)).isEmpty()
+    assert got.count() + late.count() == want.count()
+    day = want.agg(F.max("ingest_date")).first()[0]
+    assert area.read("product_cdc", PRODUCT.schema, day, day).count() == want.where(F.col("ingest_date") == day).count() > 0
+    assert area.read("product_cdc", PRODUCT.schema, "1999-01-01", "1999-01-01").count() == 0
 
 
 def test_nothing_landed_reads_as_no_rows(spark, small_dir, tmp_path):
-    feed = read_feed(spark, small_dir, "product_cdc").drop("ingest_ts")
-    land_changes(feed.limit(0), str(tmp_path / "none"), "product_cdc", None, None)
-    assert read_landed(spark, str(tmp_path / "none"), feed, "product_cdc").count() == 0
+    area = LandingArea(spark, str(tmp_path / "none"))
+    assert area.read("product_cdc", PRODUCT.schema).count() == 0 == area.marks().count()
+    area.extract({"product_cdc": read_feed(spark, small_dir, "product_cdc").limit(0)})
+    assert area.read("product_cdc", PRODUCT.schema).count() == 0
+
+
+def test_commits_are_ordered_by_number_in_any_time_zone(spark, tmp_path):
+    store = VersionedStore(spark, str(tmp_path / "store"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for k, name in enumerate(("UTC", "America/New_York", "Asia/Tokyo", "America/Lima")):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            store.commit(9 - k, [("t", "", store.write("t", spark.range(k), 9 - k))])
+            assert store.read("t").count() == k
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert store.read("t", as_of=2).count() == 1
 
 
 def test_processes_share_a_batch_in_the_error_log(spark, tmp_path):

@@ -289,6 +289,17 @@ def _with_attributes(star: Star, columns: list[str]) -> DataFrame:
     return rows
 
 
+def selected(filters: dict[str, list], columns=None) -> Column:
+    """True where all ``columns`` (by default all that are filtered) hold a selected
+    value. Texts compare exactly, and None selects NULL."""
+    out = F.lit(True)
+    for c in filters if columns is None else columns:
+        named = [v for v in filters[c] if v is not None]
+        hit = F.coalesce(F.col(c).isin(named), F.lit(False)) if named else F.lit(False)
+        out = out & (hit | F.col(c).isNull() if None in filters[c] else hit)
+    return out
+
+
 def report_page(star: Star, by: list[str], first_day: str, last_day: str,
                 filters: dict[str, list] | None = None) -> DataFrame:
     """Sales measures per cell of the columns ``by`` for one selection.
@@ -302,14 +313,6 @@ def report_page(star: Star, by: list[str], first_day: str, last_day: str,
     filters = filters or {}
     rows = _with_attributes(star, list(dict.fromkeys([*by, *filters])))
 
-    def selected(columns) -> Column:
-        out = F.lit(True)
-        for c in columns:
-            named = [v for v in filters[c] if v is not None]
-            hit = F.coalesce(F.col(c).isin(named), F.lit(False)) if named else F.lit(False)
-            out = out & (hit | F.col(c).isNull() if None in filters[c] else hit)
-        return out
-
     of_product = [c for c in filters if c in star.product.columns]
     of_state = [c for c in filters if c == "state_province_name"]
     rest = [c for c in filters if c not in of_product + of_state]
@@ -317,8 +320,8 @@ def report_page(star: Star, by: list[str], first_day: str, last_day: str,
     day = F.col("order_date")
     now = day.between(first, last)
     year_ago = day.between(F.add_months(first, -12), F.add_months(last, -12))
-    rows = (rows.where((now | year_ago) & selected(rest))
-            .withColumns({"_now": now, "_ago": year_ago, "_p": selected(of_product), "_s": selected(of_state)}))
+    rows = (rows.where((now | year_ago) & selected(filters, rest))
+            .withColumns({"_now": now, "_ago": year_ago, "_p": selected(filters, of_product), "_s": selected(filters, of_state)}))
     hit = F.col("_now") & F.col("_p") & F.col("_s")
 
     def total(condition: Column) -> Column:
@@ -343,3 +346,113 @@ def report_page(star: Star, by: list[str], first_day: str, last_day: str,
                     growth(sales, F.col("sales_previous_year")).alias("yoy_growth"),
                     _ratio(sales, F.col("_any_product")).alias("product_share"),
                     _ratio(sales, F.col("_any_state")).alias("state_share")))
+
+
+def _cells(star: Star, by: list[str], filters: dict[str, list], rows: DataFrame) -> DataFrame:
+    """The cells of a page: where one dimension holds all columns of ``by``, its
+    selected rows give them, with or without sales; else the rows with sales do."""
+    for dim in (star.product, star.customer, star.territory):
+        if by and set(by) <= set(dim.columns):
+            return dim.where(selected(filters, [c for c in filters if c in dim.columns])).select(*by).distinct()
+    return rows.select(*by).distinct()
+
+
+def trend_page(star: Star, by: list[str], first_day: str, last_day: str, filters: dict[str, list] | None = None,
+               each: str = "month") -> DataFrame:
+    """Period measures per cell of the columns ``by`` and selected month (or day, or year).
+
+    ``filters`` holds for every measure, while only ``total_sales`` is limited to the
+    selected dates: to-date, earlier-period and moving-average sales also read the days
+    before them. ``first_date`` and ``last_date`` are a period's selected dates.
+    ``sales_mtd`` and ``sales_ytd`` end on the last one, ``sales_previous_month`` is that of
+    the whole month before it, and ``sales_previous_year`` that of the same dates a year
+    earlier. Sums and means over days without sales are NULL.
+
+    Sales become one running total per cell and day with sales, so each measure is the
+    difference of two of its values, for any number of periods.
+    """
+    filters = filters or {}
+    rows = _with_attributes(star, list(dict.fromkeys([*by, *filters]))).where(selected(filters))
+    daily = rows.groupBy(*by, "order_date").agg(F.sum("line_total").alias("sales"))
+    so_far = Window.partitionBy(*by).orderBy("order_date").rowsBetween(Window.unboundedPreceding, 0)
+    totals = (daily.select(*by, F.struct(F.col("order_date").alias("day"), F.sum("sales").over(so_far).cast(SUM_TYPE).alias("sales"),
+                                         F.count("*").over(so_far).alias("days")).alias("total"))
+              .groupBy(*by).agg(F.array_sort(F.collect_list("total")).alias("totals")))
+
+    calendar = star.date.where(F.col("date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    periods = (calendar.groupBy(F.trunc("date", each) if each != "day" else F.col("date"))
+               .agg(F.min("date").alias("first"), F.max("date").alias("last"))
+               .agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("periods")))  # one row
+    cells = _cells(star, by, filters, rows)
+    on = F.lit(True)
+    held = totals.select(*[F.col(c).alias(f"_{c}") for c in by], "totals")
+    for c in by:
+        on = on & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    cells = cells.join(held, on, "left") if by else totals
+    cells = cells.withColumn("_all", F.lit(1)).join(F.broadcast(periods.withColumn("_all", F.lit(1))), "_all")
+
+    def until(day: Column) -> Column:
+        return F.try_element_at(F.filter("totals", lambda t: t["day"] <= day), F.lit(-1))
+
+    def between(first: Column, last: Column, part: str = "sales") -> Column:
+        upper, lower = until(last), until(F.date_sub(first, 1))
+        change = lambda name: upper[name] - F.coalesce(lower[name], F.lit(0))
+        return F.when(change("days") > 0, change(part))
+
+    first, last = F.col("p")["first"], F.col("p")["last"]
+    month, year = F.trunc(last, "month"), F.trunc(last, "year")
+    measured = (cells.select(*by, F.coalesce("totals", F.array().cast(totals.schema["totals"].dataType)).alias("totals"),
+                             F.explode("periods").alias("p"))
+                .select(*by, F.year(last).alias("year"), F.month(last).alias("month"), first.alias("first_date"),
+                        last.alias("last_date"), between(first, last).cast(SUM_TYPE).alias("total_sales"),
+                        between(month, last).cast(SUM_TYPE).alias("sales_mtd"),
+                        between(year, last).cast(SUM_TYPE).alias("sales_ytd"),
+                        between(F.add_months(month, -1), F.date_sub(month, 1)).cast(SUM_TYPE).alias("sales_previous_month"),
+                        between(F.add_months(first, -12), F.add_months(last, -12)).cast(SUM_TYPE).alias("sales_previous_year"),
+                        _ratio(between(F.date_sub(last, MOVING_AVERAGE_DAYS - 1), last),
+                               between(F.date_sub(last, MOVING_AVERAGE_DAYS - 1), last, "days")).alias("moving_average")))
+    sales = F.col("total_sales")
+    return measured.select(
+        *by, "year", "month", "first_date", "last_date", "total_sales", "sales_mtd", "sales_ytd", "sales_previous_month",
+        growth(sales, F.col("sales_previous_month")).alias("mom_growth"), "sales_previous_year",
+        growth(sales, F.col("sales_previous_year")).alias("yoy_growth"), "moving_average")
+
+
+def customer_page(star: Star, first_day: str, last_day: str, filters: dict[str, list] | None = None) -> DataFrame:
+    """Sales, value segment and rank of each selected customer.
+
+    ``filters`` maps columns of the star to their selected values. Those of the customer
+    dimension choose the rows; the rank drops them and compares with all customers, of
+    whom those without sales count as 0. Equal totals share a rank.
+    """
+    filters = filters or {}
+    of_customer = [c for c in filters if c in star.customer.columns]
+    rest = [c for c in filters if c not in of_customer]
+    rows = _with_attributes(star, rest).where(
+        F.col("order_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")) & selected(filters, rest))
+    totals = rows.groupBy("customer_key").agg(_sum().alias("total_sales"), F.count_distinct("sales_order_id").alias("order_count"))
+    everyone = (star.customer.join(totals, "customer_key", "left")
+                .withColumn("_ranked", F.coalesce("total_sales", F.lit(0).cast(SUM_TYPE))))
+    return (global_dense_rank(everyone, "_ranked", "sales_rank").where(selected(filters, of_customer))
+            .select("customer_key", "customer_id", "full_name", "total_sales", F.coalesce("order_count", F.lit(0)).alias("order_count"),
+                    F.col("sales_rank").cast("long").alias("sales_rank"), segment_of(F.col("total_sales")).alias("segment")))
+
+
+def daily_customers(star: Star, by: list[str], filters: dict[str, list] | None = None) -> DataFrame:
+    """The buying customers of each cell and day as exact bitmaps, one for every 32,768
+    customer keys. Stored once, they answer :func:`unique_customers` for any dates."""
+    filters = filters or {}
+    rows = _with_attributes(star, list(dict.fromkeys([*by, *filters]))).where(selected(filters))
+    return (rows.groupBy(*by, "order_date", F.bitmap_bucket_number("customer_key").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("customer_key")).alias("customers")))
+
+
+def unique_customers(daily: DataFrame, by: list[str | Column], first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Distinct customers per ``by`` over a range of days, from :func:`daily_customers`."""
+    if first_day is not None:
+        daily = daily.where(F.col("order_date") >= F.lit(first_day).cast("date"))
+    if last_day is not None:
+        daily = daily.where(F.col("order_date") <= F.lit(last_day).cast("date"))
+    merged = daily.groupBy(*by, "bucket").agg(F.bitmap_count(F.bitmap_or_agg("customers")).alias("n"))
+    names = [c for c in merged.columns if c not in ("bucket", "n")]
+    return merged.groupBy(*names).agg(F.sum("n").alias("unique_customers"))

@@ -4,6 +4,7 @@ feed health checks, quarantine and the current state of order headers."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.cdc import lsn_literal
 from tidemart.functions.ordering import global_row_number
-from tidemart.operators import changes
+from tidemart.operators import changes, conversion
 from tidemart.schemas import CUSTOMER, FEEDS, ORDER_DETAIL, ORDER_HEADER, PRODUCT
 from tidemart.session import cut_lineage, scratch_path
 from tidemart.sources import extract
@@ -118,6 +119,24 @@ def conform_dimension_changes(spark: SparkSession, root: str) -> DataFrame:
     return _union([changes.width_losses(read_feed(spark, root, n), n, w) for n, w in TEXT_WIDTHS.items()])
 
 
+def convert_landed_texts(spark: SparkSession, texts: dict[str, DataFrame]) -> DataFrame:
+    """Convert rows of the feeds that arrive as text to the feeds' declared types.
+
+    Converted rows and rejects, with all their texts, are written per feed; returns every
+    rejected row with the column that did not convert.
+    """
+    base = scratch_path(spark, f"converted-{uuid.uuid4().hex}")
+    pages = []
+    for name, rows in texts.items():
+        converted, rejected = conversion.convert(rows, FEEDS[name].schema)
+        converted.write.parquet(f"{base}/{name}/converted")
+        rejected.write.parquet(f"{base}/{name}/rejected")
+        pages.append(spark.read.schema(rejected.schema).parquet(f"{base}/{name}/rejected").select(
+            F.lit(name).alias("table_name"), F.col(FEEDS[name].key).cast("long").alias("row_key"),
+            "cdc_lsn", "cdc_seq", "cdc_op", "column_name", "bad_text"))
+    return _union(pages)
+
+
 def change_snapshot_diff(spark: SparkSession, root: str, old: str = SNAPSHOT_OLD,
                          new: str = SNAPSHOT_NEW) -> DataFrame:
     """Change rows that turn the product snapshot at ``old`` into the one at ``new``."""
@@ -179,51 +198,40 @@ def order_header_upsert(spark: SparkSession, root: str) -> DataFrame:
     return changes.live_rows(state, "sales_order_id", HEADER_COLUMNS)
 
 
-def run_extract(spark: SparkSession, root: str, out_root: str, marks_path: str,
-                marks: dict[str, str | None] = EXTRACT_MARKS) -> bytes | None:
-    """One incremental extract of the four feeds into ``out_root``.
+def run_extract(spark: SparkSession, root: str, out_root: str,
+                marks: dict[str, str | None] = EXTRACT_MARKS) -> extract.LandingArea:
+    """One incremental extract of the four feeds into ``out_root``, from the marks
+    stored there. ``marks`` are stored first where the area has none yet."""
+    area = extract.LandingArea(spark, out_root)
+    if area.extracts().isEmpty():
+        for name, mark in marks.items():
+            if mark is not None:
+                area.finish(name, bytes.fromhex(mark), bytes.fromhex(mark))
+    area.extract({n: read_feed(spark, root, n) for n in FEED_NAMES})
+    return area
 
-    The shared upper bound is fixed first; each feed's rows above its mark
-    are landed, and only after that write succeeds is the feed's mark set to
-    the bound (also when no rows were copied).
-    """
-    feeds = {n: read_feed(spark, root, n) for n in FEED_NAMES}
-    upper = extract.shared_upper_bound(feeds)
-    for name, feed in feeds.items():
-        mark = bytes.fromhex(marks[name]) if marks.get(name) else None
-        rows = extract.changes_in_range(feed, mark, upper).drop("ingest_ts")
-        extract.land_changes(rows, out_root, name, mark, upper)
-        stored = extract.read_marks(spark, marks_path).cache()
-        update = spark.createDataFrame([(name, name, upper, dt.datetime.now().replace(microsecond=0))],
-                                       extract.MARK_SCHEMA)
-        new_marks = extract.upsert_marks(stored, update)
-        new_path = f"{marks_path}.next"
-        new_marks.write.mode("overwrite").parquet(new_path)
-        spark.read.parquet(new_path).write.mode("overwrite").parquet(marks_path)
-        stored.unpersist()
-    return upper
-
-
-def _extract_run(spark: SparkSession, root: str) -> tuple[str, str]:
-    base = scratch_path(spark, f"extract-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}")
-    out_root, marks_path = f"{base}/bronze", f"{base}/marks"
-    run_extract(spark, root, out_root, marks_path)
-    return out_root, marks_path
+
+def landed_changes(spark: SparkSession, area: extract.LandingArea) -> DataFrame:
+    """The landed rows of all four feeds, by their common columns."""
+    return _union([area.read(n, FEEDS[n].schema).select(
+        "table_name", "cdc_lsn", "cdc_op", F.col(FEEDS[n].key).alias("row_key"), "ingest_date", "run") for n in FEED_NAMES])
 
 
 def incremental_change_extract(spark: SparkSession, root: str) -> DataFrame:
     """Rows landed by one incremental extract, read back from the landing area."""
-    out_root, _ = _extract_run(spark, root)
-    return _union([
-        extract.read_landed(spark, out_root, read_feed(spark, root, n).drop("ingest_ts"), n)
-        .select("table_name", "cdc_lsn", "cdc_op", F.col(FEEDS[n].key).alias("row_key"), "ingest_date")
-        for n in FEED_NAMES])
+    return landed_changes(spark, run_extract(spark, root, scratch_path(spark, f"extract-{uuid.uuid4().hex}"))).drop("run")
 
 
 def change_marks_after_extract(spark: SparkSession, root: str) -> DataFrame:
-    """The mark table after one incremental extract."""
-    _, marks_path = _extract_run(spark, root)
-    return spark.read.parquet(marks_path)
+    """The marks stored by one incremental extract."""
+    return run_extract(spark, root, scratch_path(spark, f"extract-{uuid.uuid4().hex}")).marks()
+
+
+def extracts_with_rows(spark: SparkSession, area: extract.LandingArea) -> DataFrame:
+    """Every finished extract of a run: its range, and how many of its rows readers see."""
+    counts = landed_changes(spark, area).groupBy("table_name", "run").agg(F.count("*").alias("row_count"))
+    return (area.extracts().where("run > 0").join(counts, ["table_name", "run"], "left")
+            .select("table_name", "run", "from_lsn", "to_lsn", F.coalesce("row_count", F.lit(0)).alias("row_count")))
 
 
 # DuckDB statements of the same results, over the raw tables registered as views.

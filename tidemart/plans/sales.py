@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemart.operators import measures, star
 from tidemart.plans.warehouse import Warehouse
+from tidemart.session import cut_lineage
 
 AS_OF_TIME = "2025-06-30 12:00:00"
 
@@ -125,6 +126,34 @@ def sales_report_page(spark: SparkSession, root: str, by: list[str] = REPORT_CEL
     return measures.report_page(Warehouse.open(spark, root).star, by, first_day, last_day, filters)
 
 
+def sales_trend_page(spark: SparkSession, root: str, by: list[str] | None = None, first_day: str = "2025-03-10",
+                     last_day: str = "2025-05-20", filters: dict[str, list] | None = None) -> DataFrame:
+    """To-date, earlier-period, growth and moving-average sales per cell and month for one
+    selection; by default individual customers' sales per country in spring 2025."""
+    filters = {"customer_type": ["Individual"]} if filters is None else filters
+    page = measures.trend_page(Warehouse.open(spark, root).star, ["country_region_name"] if by is None else by,
+                               first_day, last_day, filters)
+    return page.drop("first_date", "last_date")
+
+
+def customer_report_page(spark: SparkSession, root: str, first_day: str = "2025-04-01", last_day: str = "2025-06-30",
+                         filters: dict[str, list] | None = None) -> DataFrame:
+    """Sales, segment and rank of the selected customers; by default individual customers
+    and what they spent on cycles in the second quarter of 2025."""
+    filters = {"category_name": ["Cycles"], "customer_type": ["Individual"]} if filters is None else filters
+    return measures.customer_page(Warehouse.open(spark, root).star, first_day, last_day, filters)
+
+
+def unique_customers_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct buying customers per territory and month, quarter and year. Customers cannot
+    be added up over periods, so all three come from one table of daily bitmaps."""
+    by = ["territory_name"]
+    daily = cut_lineage(measures.daily_customers(Warehouse.open(spark, root).star, by), "daily_customers")
+    pages = [measures.unique_customers(daily, [*by, F.lit(unit).alias("period"), F.trunc("order_date", unit).alias("first_day")])
+             for unit in ("month", "quarter", "year")]
+    return pages[0].unionByName(pages[1]).unionByName(pages[2])
+
+
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of products that orders contain together, with their lift."""
     return measures.products_bought_together(Warehouse.open(spark, root).fact)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.cdc import batch_id
 from tidemart.operators import control, reconciliation, scd2
 from tidemart.operators.facts import FACT_COLUMNS
+from tidemart.operators.rules import Rule, check_table, score_rules
 from tidemart.plans.changes import order_header_upsert
 from tidemart.plans.incremental import GOLD_TABLES, LOOKUPS, SILVER_TABLES, StoredWarehouse, refresh_gold
 from tidemart.plans.warehouse import Warehouse
@@ -146,3 +147,33 @@ def resume_warehouse_batch(spark: SparkSession, root: str, first_run_until: str
     return (before.join(after, "table_name")
             .join(written.select("table_name", F.col("actual_rows").alias("_written")), "table_name", "left")
             .select("table_name", "rows_before", "rows_after", F.coalesce("_written", "rows_after").alias("rows_written")))
+
+
+QUALITY_RULES = [
+    Rule("silver.dim_product", "name trimmed", holds="name not like ' %' and name not like '% '"),
+    Rule("silver.dim_product", "price covers cost", holds="list_price >= standard_cost"),
+    Rule("silver.dim_product", "number unique", unique="product_number"),
+    Rule("silver.dim_product", "subcategory known",
+         known=("product_subcategory_id", "product_subcategory", "product_subcategory_id")),
+    Rule("silver.dim_customer", "territory filled", holds="territory_id is not null"),
+    Rule("silver.dim_customer", "type known", holds="customer_type in ('I', 'S')"),
+    Rule("silver.dim_customer", "account unique", unique="account_number"),
+    Rule("silver.dim_customer", "person known", known=("person_id", "person", "business_entity_id")),
+    Rule("silver.fact_sales_order", "quantity positive", holds="order_qty > 0"),
+    Rule("silver.fact_sales_order", "product current", known=("product_id", "silver.dim_product", "product_id")),
+    Rule("silver.fact_sales_order", "customer current", known=("customer_id", "silver.dim_customer", "customer_id")),
+]
+
+
+def warehouse_quality_report(spark: SparkSession, root: str, rules: list[Rule] = QUALITY_RULES) -> DataFrame:
+    """Score the current silver tables against a list of rules. The keys of the failing rows
+    are written with the rules that they break, and the scores are read from there."""
+    w = Warehouse.open(spark, root)
+    tables = {"silver.dim_product": (w.dim_product.where("is_current"), "product_id"),
+              "silver.dim_customer": (w.dim_customer.where("is_current"), "customer_id"),
+              "silver.fact_sales_order": (w.fact, "sales_order_detail_id")}
+    references = {n: rows for n, (rows, _) in tables.items()} | {
+        r.known[1]: w.table(r.known[1]) for r in rules if r.known and r.known[1] not in tables}
+    checked = {n: cut_lineage(check_table(rows, key, [r for r in rules if r.table == n], references), "checked_rows")
+               for n, (rows, key) in tables.items() if any(r.table == n for r in rules)}
+    return score_rules(checked, rules)

@@ -1,25 +1,21 @@
-"""Incremental extraction of change feeds bounded by log-position marks,
-landing as Parquet partitioned by feed and landing day, plus the mark table
-and a partitioned JDBC reader for pulling from the source database.
+"""Incremental extraction of change feeds above stored log-position marks,
+landed as Parquet by feed and landing day, and a partitioned JDBC reader for
+pulling from the source database.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemart.functions.cdc import OP_DELETE, OP_INSERT, OP_UPDATE_AFTER, lsn_above
 
-MARK_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType(), False),
-    T.StructField("capture_instance", T.StringType(), False),
-    T.StructField("last_lsn", T.BinaryType()),
-    T.StructField("last_processed_ts", T.TimestampNTZType(), False),
-])
-
 EXTRACTED_OPS = (OP_DELETE, OP_INSERT, OP_UPDATE_AFTER)
 
 
@@ -43,49 +39,110 @@ def changes_in_range(feed: DataFrame, mark: bytes | None, upper: bytes | None) -
                       & (lsn <= F.lit(upper).cast("binary")))
 
 
-def land_changes(rows: DataFrame, out_root: str, table_name: str, mark: bytes | None, upper: bytes | None) -> None:
-    """Write one feed's rows under ``out_root`` partitioned by feed, extracted
-    range and landing day. Dynamic partition overwrite makes a rerun of the same
-    range replace its own output, and leaves other ranges of that day alone."""
-    span = "-".join("none" if x is None else bytes(x).hex() for x in (mark, upper))
-    (rows.withColumns({"table_name": F.lit(table_name), "extract_range": F.lit(span)})
-     .repartition("ingest_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("table_name", "extract_range", "ingest_date").parquet(out_root))
-
-
-def read_landed(spark: SparkSession, out_root: str, feed: DataFrame, table_name: str) -> DataFrame:
-    """One feed's landed rows with the columns of ``feed``; no files are no rows."""
-    schema = T.StructType([*feed.schema.fields, T.StructField("table_name", T.StringType()),
-                           T.StructField("extract_range", T.StringType())])
-    landed = spark.read.schema(schema).parquet(out_root)
-    return landed.where(F.col("table_name") == table_name).drop("extract_range")
-
-
-def read_marks(spark: SparkSession, path: str | None) -> DataFrame:
-    """The mark table at ``path`` (empty when it does not exist yet)."""
-    if path is None:
-        return spark.createDataFrame([], MARK_SCHEMA)
-    try:
-        return spark.read.schema(MARK_SCHEMA).parquet(path)
-    except Exception as exc:  # a missing path is an empty mark table
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], MARK_SCHEMA)
-        raise
-
-
-def upsert_marks(marks: DataFrame, updates: DataFrame) -> DataFrame:
-    """Marks after updating or inserting ``updates`` (table_name,
-    capture_instance, last_lsn, last_processed_ts): an update replaces the
-    stored mark, even if that moves it backwards."""
-    keys = ["table_name", "capture_instance"]
-    u = updates.select(*keys, F.col("last_lsn").alias("_lsn"), F.col("last_processed_ts").alias("_ts"),
-                       F.lit(True).alias("_new"))
-    both = marks.join(u, keys, "full")
-    return both.select(*keys,
-                       F.when(F.col("_new"), F.col("_lsn")).otherwise(F.col("last_lsn")).alias("last_lsn"),
-                       F.when(F.col("_new"), F.col("_ts")).otherwise(F.col("last_processed_ts"))
-                       .alias("last_processed_ts"))
+EXTRACT_SCHEMA = T.StructType([
+    T.StructField("number", T.LongType(), False),
+    T.StructField("run", T.IntegerType(), False),
+    T.StructField("table_name", T.StringType(), False),
+    T.StructField("capture_instance", T.StringType(), False),
+    T.StructField("from_lsn", T.BinaryType()),
+    T.StructField("to_lsn", T.BinaryType()),
+    T.StructField("extract", T.StringType()),
+    T.StructField("finished_ts", T.TimestampNTZType(), False),
+])
+
+
+class LandingArea:
+    """Landed changes of source tables, and how far each table has been taken.
+
+    Layout under ``root``::
+
+        rows/table_name=<table>/extract=<id>/ingest_date=<day>/...
+        extracts/      one row per finished extract of a table, with the ends of its range
+
+    Readers see the rows of finished extracts only, and the end of a table's last
+    finished range is its mark. Both therefore change with one written row: a run
+    that fails before it leaves rows that nobody sees, and the next run takes the
+    range again, together with what has come since.
+
+    Where a range begins below an earlier one's end, because a mark was set back, it
+    replaces the earlier rows above its beginning. An area has one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def extracts(self) -> DataFrame:
+        """Finished extracts, numbered in order."""
+        try:
+            return self.spark.read.schema(EXTRACT_SCHEMA).parquet(f"{self.root}/extracts")
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], EXTRACT_SCHEMA)
+
+    def marks(self) -> DataFrame:
+        """The mark of each table that has one."""
+        last = F.max_by(F.struct("to_lsn", "finished_ts"), "number").alias("m")
+        return self.extracts().groupBy("table_name", "capture_instance").agg(last).select(
+            "table_name", "capture_instance", F.col("m.to_lsn").alias("last_lsn"),
+            F.col("m.finished_ts").alias("last_processed_ts"))
+
+    def mark(self, table_name: str) -> bytes | None:
+        """Where the next extract of a table begins; None takes it from the start."""
+        row = self.marks().where(F.col("table_name") == table_name).first()
+        return None if row is None or row["last_lsn"] is None else bytes(row["last_lsn"])
+
+    def next_run(self) -> int:
+        return (self.extracts().agg(F.max("run")).first()[0] or 0) + 1
+
+    def land(self, rows: DataFrame, table_name: str) -> str:
+        """Write one extract's rows by landing day; returns the extract's id."""
+        extract = uuid.uuid4().hex
+        (rows.repartition("ingest_date").write.partitionBy("ingest_date")
+         .parquet(f"{self.root}/rows/table_name={table_name}/extract={extract}"))
+        return extract
+
+    def finish(self, table_name: str, start: bytes | None, end: bytes | None, extract: str | None = None,
+               run: int = 0) -> None:
+        """Show an extract's rows and move its table's mark to ``end``. Without an
+        extract, this only sets the mark."""
+        number = (self.extracts().agg(F.max("number")).first()[0] or 0) + 1
+        row = (number, run, table_name, table_name, start, end, extract, dt.datetime.now().replace(microsecond=0))
+        self.spark.createDataFrame([row], EXTRACT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/extracts")
+
+    def extract(self, feeds: dict[str, DataFrame]) -> bytes | None:
+        """Take each feed's changes above its mark, up to one bound that is fixed
+        before any feed is read. Every feed's mark moves, also without rows."""
+        upper, run = shared_upper_bound(feeds), self.next_run()
+        for name, feed in feeds.items():
+            start = self.mark(name)
+            self.finish(name, start, upper, self.land(changes_in_range(feed, start, upper), name), run)
+        return upper
+
+    def read(self, table_name: str, schema: T.StructType, first_day=None, last_day=None) -> DataFrame:
+        """A table's landed rows, of all landing days or of those from ``first_day`` to
+        ``last_day``, with ``table_name``, ``run`` and ``source_file``. Days without files hold no rows."""
+        later = Window.partitionBy("table_name").orderBy("number").rowsBetween(1, Window.unboundedFollowing)
+        seen = (self.extracts().where(F.col("table_name") == table_name)
+                .withColumns({"_limit": F.min("from_lsn").over(later),
+                              "_replaced": F.coalesce(F.bool_or(F.col("from_lsn").isNull()).over(later), F.lit(False))})
+                .where("extract is not null and not _replaced").select("extract", "run", "_limit"))
+        fields = {f.name: f for f in schema.fields if f.name != "ingest_date"}
+        partitions = [T.StructField("table_name", T.StringType()), T.StructField("extract", T.StringType()),
+                      T.StructField("ingest_date", T.DateType())]
+        whole = T.StructType([*fields.values(), *partitions])
+        if seen.isEmpty():
+            rows = self.spark.createDataFrame([], whole).withColumn("source_file", F.lit(None).cast("string"))
+        else:
+            rows = (self.spark.read.schema(whole).option("basePath", f"{self.root}/rows")
+                    .parquet(f"{self.root}/rows/table_name={table_name}").withColumn("source_file", F.col("_metadata.file_path")))
+        if first_day is not None:
+            rows = rows.where(F.col("ingest_date") >= F.lit(first_day).cast("date"))
+        if last_day is not None:
+            rows = rows.where(F.col("ingest_date") <= F.lit(last_day).cast("date"))
+        return (rows.join(seen, "extract").where(F.col("_limit").isNull() | (F.col("cdc_lsn") <= F.col("_limit")))
+                .select(*fields, "ingest_date", "table_name", "run", "source_file"))
 
 
 def jdbc_source(spark: SparkSession, url: str, table_or_query: str, partition_column: str | None = None,
