@@ -43,6 +43,43 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert lines.delete_repeated_lines(frame(spark, rows).limit(0)).count() == 0
 
 
+def brute_repeats(rows):
+    """Lines of each row that lie in a run of 20 words or more that a document with a smaller id holds."""
+    texts = [(i, t.split("\n")) for i, t in rows]
+    for i, new in texts:
+        gone = set()
+        for j, old in texts:
+            if j < i:
+                for a in range(len(old)):
+                    for b in range(len(new)):
+                        n = 0
+                        while a + n < len(old) and b + n < len(new) and old[a + n] == new[b + n]:
+                            n += 1
+                        if sum(len(x.split()) for x in new[b:b + n]) >= 20:
+                            gone |= set(range(b, b + n))
+        yield i, "\n".join(x for k, x in enumerate(new) if k not in gone), len(gone)
+
+
+def test_moved_doubled_and_scattered_passages_go_as_in_all_pairs(spark):
+    rng = random.Random(3)
+    passages = [[" ".join(words(k * 50 + j, rng.choice([0, 3, 14]))) for j in range(5)] + [" ".join(words(k + 9000, 21))] for k in range(12)]
+    passages += [["again and again"] * 8]  # no line stands once
+    rows = []
+    for k in range(60):
+        parts = [*rng.choices(passages, k=rng.randint(0, 4)), *([" ".join(words(10**5 + 10 * k + j, 12))] for j in range(3))]
+        rng.shuffle(parts)
+        rows.append((k - k % 3, "\n".join(x for p in parts for x in p)))  # three different texts share an id
+    got = [(r.doc_id, r.text, r.n_deleted) for r in lines.delete_repeated_lines(frame(spark, rows)).collect()]
+    want = list(brute_repeats(rows))
+    assert sorted(got) == sorted(want) and sum(w[2] for w in want) > 300
+    # each line of the last document stands first in another one, but together only in the second last
+    own = [" ".join(words(777 + k, 9)) for k in range(4)]
+    spread = [(k, f"{' '.join(words(k, 30))}\n{x}") for k, x in enumerate(own)] + [(8, "\n".join(own)), (9, "\n".join(own))]
+    assert {r.doc_id: r.n_deleted for r in lines.delete_repeated_lines(frame(spark, spread)).collect()} == {0: 0, 1: 0, 2: 0, 3: 0, 8: 0, 9: 4}
+    clash = spark.createDataFrame([(1, own[0] * 3, 5, 6), (2, own[0] * 3, 5, 6)], "doc_id long, text string, repeated int, row int")
+    assert sorted(lines.delete_repeated_lines(clash).collect()) == [(1, own[0] * 3, 5, 6, 0), (2, "", 5, 6, 1)]
+
+
 def test_classes_equal_those_of_all_pairs(spark):
     rows = []
     for group in range(12):

@@ -49,13 +49,15 @@ def test_scores_equal_a_plain_count_and_contexts_help_on_held_out_texts(spark):
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
-def test_packed_pieces_hold_the_tokenizers_ids(spark):
+@pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_packed_pieces_hold_the_tokenizers_ids(spark, vocabulary):
     from tokenizers import Tokenizer
 
-    coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    texts = [*texts_of(60), None, "", "Word, WORD. it's 3.5. x.. É, Σ. ,", "long " * 5000, " \n"]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
+    coder = Tokenizer.from_file(path)
+    texts = [*texts_of(60), None, "", "Word, WORD. it's 3.5. x.. É, Σ. ,", "long " * 5000, " \n", "École été, naïve. Straße \u01c5x ΑΣ"]
     docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], "doc_id long, text string, length int")
-    pieces = packing.pack_documents(docs).collect()
+    pieces = packing.pack_documents(docs, path).collect()
     got = {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in pieces}
     want = {}
     for k, text in enumerate(texts):
@@ -70,7 +72,7 @@ def test_packed_pieces_hold_the_tokenizers_ids(spark):
         ends = [0, *(a + n for a, n in sorted(parts))]
         assert ends[-1] <= 2048 and [a for a, _ in sorted(parts)] == ends[:-1]
     assert len(bins) == math.ceil(sum(r.length for r in pieces) / 2048)
-    assert packing.pack_documents(docs.limit(0)).count() == 0
+    assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
 def test_formatted_chats_read_back(spark):

@@ -11,6 +11,8 @@ import os
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import compress
+from unicodedata import is_normalized
 from zlib import crc32
 
 import numpy as np
@@ -33,43 +35,77 @@ _PIECES = pa.schema([("doc_id", pa.int64()), ("row_id", pa.int64()), ("piece", p
                      ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
 
+_LOWER = {k: k + 32 for k in range(ord("A"), ord("Z") + 1)}
+#: Words that a tokenizer must treat as :class:`WordTokenizer` expects.
+PROBES = ["Word", "WORD,", "word.", "x9.", "don't", "Été", "été,", "naïve", "Straße", "東京", "e\u0301t", "a-b.", "...", "Ünïcödes", "zyxwvut"]
+
+
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that never join across white space.
+    """Token ids of texts. Words repeat far more often than texts, so each is encoded once.
 
-    Words repeat far more often than texts, so each distinct word is encoded once.
+    That is right for vocabularies that never join across white space, ignore case, and
+    take a closing mark as a token of its own. Others are told by ``PROBES`` and encode
+    their texts whole.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        # lower-case words made of letters alone need no normalizing or splitting: many of them
+        # are encoded as one text, in which the last token of each word bears a suffix
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        if suffix:
+            self.closes[[k for token, k in vocabulary.items() if token.endswith(suffix)]] = True
+        encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.by_word = True
+        self._learn(PROBES)
+        parts = [np.frombuffer(self.known[w], np.uint32).tolist() for w in PROBES]
+        self.by_word = parts == [encode(w) for w in PROBES] and sum(parts, []) == encode("  ".join(PROBES).translate(_LOWER))
+
+    def _encode_words(self, words: list[str]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = array("I", found.ids).tobytes()
+
+    def _encode_letters(self, words: list[str]) -> None:
+        ids = np.array(self.letters.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_words(words)
+        blob, at = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist()):
+            self.known[word] = blob[at:end]
+            at = end
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words that are not known yet.
-
-        Case does not matter, and a closing mark after a letter or digit is a
-        token of its own, so "Word," follows from "word" and ",".
-        """
+        """Encode words that are not known yet; "word," follows from "word" and ","."""
         if len(self.known) + len(words) > REMEMBERED_WORDS:
             self.known.clear()
-        stems = {w: w.lower() if w.isascii() else w for w in words}
-        marked = {w: s for w, s in stems.items() if s[-1:] in (".", ",") and s[-2:-1].isalnum()}
-        stems.update((w, s[:-1]) for w, s in marked.items())
-        new = list({*stems.values(), ".", ","} - self.known.keys())
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = array("I", found.ids).tobytes()
-        for word, stem in stems.items():
-            self.known[word] = self.known[stem] + (self.known[word[-1]] if word in marked else b"")
+        marked = [w for w in words if w.endswith((".", ",")) and w[-2:-1].isalnum()]
+        new = list({*words, ".", ","}.difference(marked).union([w[:-1] for w in marked]) - self.known.keys())
+        plain = [w.isalpha() and w.islower() and w == w.lower() and is_normalized("NFC", w) for w in new]
+        for encode, some in ((self._encode_letters, list(compress(new, plain))),
+                             (self._encode_words, [w for w, p in zip(new, plain) if not p])):
+            for at in range(0, len(some), 10_000):
+                encode(some[at:at + 10_000])
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, in order."""
-        words = pc.ascii_split_whitespace(texts)
+        if not self.by_word:
+            found = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            return [np.array(x.ids, np.uint32) for x in found]
+        words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         coded = pc.dictionary_encode(words.flatten())
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in distinct if w not in self.known]
         if new:
             self._learn(new)
