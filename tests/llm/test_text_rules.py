@@ -89,6 +89,17 @@ def test_changed_questions_are_found_if_values_stay_consistent(spark):
     assert decontamination.find_leaks(frame(spark, texts), items.limit(0)).count() == 0
 
 
+def test_items_are_found_at_every_position(spark):
+    short, longer = "which river crosses this old town", "the quick surveyor measured the western bridge before noon and after every flood of that year"
+    changed = longer.replace("noon", "dusk")
+    lead = "some other words that come first in a text which is about no such thing at all".split()
+    texts = [" ".join([*lead[:k], item, "and so on"]) for item in (short, longer, changed) for k in range(len(lead))]
+    items = spark.createDataFrame([(1, short), (2, longer)], "item_id long, text string")
+    leaks = decontamination.find_leaks(frame(spark, texts), items).collect()
+    n = len(lead)
+    assert sorted((r.doc_id, r.item_id, r.position) for r in leaks) == [(k, 1 if k < n else 2, k % n) for k in range(3 * n)]
+
+
 def test_the_forest_tells_keys_from_numbers_in_held_out_findings(spark):
     # made-up credentials
     key = F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 40)

@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from tidemart.llm.tables import SPACE, read_table
 from tidemart.session import cut_lineage
 
-#: Words in a window.
+#: Words in a window; a shorter item is one window.
 WINDOW = 8
-#: Documents take every so many-th window; benchmark items take all.
-STRIDE = 4
 #: Share of an item's template words that must stand in place in a document.
 LEAST_COVERAGE = 0.6
 #: Most rows of a join's smaller side that are broadcast; larger ones are shuffled.
@@ -47,11 +45,11 @@ def template_words(text: Column) -> Column:
     return _words(F.lower(F.when(text.rlike(r"\d"), numbered).otherwise(text)))
 
 
-def _windows(words: Column, step: int) -> Column:
-    """Position and hash of every ``step``-th window; a short text is one window."""
-    last = F.greatest(F.size(words) - WINDOW, F.lit(0))
-    return F.transform(F.sequence(F.lit(0), last, F.lit(step)), lambda i: F.struct(
-        i.alias("at"), F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("hash")))
+def _windows(words: Column, length: Column) -> Column:
+    """Position and hash of every window of ``length`` words."""
+    last = F.size(words) - length
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
+        i.alias("at"), F.xxhash64(F.slice(words, i + 1, length)).alias("hash"))))
 
 
 def _hinted(small: DataFrame) -> DataFrame:
@@ -66,9 +64,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_coverage: float = LE
     item's template begins), ``coverage`` (share of the item's template words in
     place there) and ``changed`` (whether a number, name or unit differs). A
     match needs ``least_coverage``, and each value of the item must stand for one
-    value of the document throughout. Items shorter than a window match only
-    documents that are as short, and those of fewer than ``WINDOW + STRIDE - 1``
-    words can be missed inside longer ones. Windows made mostly of placeholders say nothing
+    value of the document throughout. Windows made mostly of placeholders say nothing
     and are skipped.
 
     Rows without id or text match nothing; repeated documents and items are
@@ -78,13 +74,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_coverage: float = LE
         "item_id", template_words(F.col("text")).alias("item_words"), raw_words(F.col("text")).alias("item_raw"))
         .where(F.size("item_words") > 0), "items")
     own_words = lambda at: F.size(F.filter(F.slice("item_words", at + 1, WINDOW), lambda w: ~w.startswith("<")))
-    item_windows = (items.select("item_id", "item_words", F.explode(_windows(F.col("item_words"), 1)).alias("w"))
+    length = F.least(F.lit(WINDOW), F.size("item_words"))
+    lengths = [r[0] for r in items.select(length).distinct().collect()]  # at most WINDOW of them
+    item_windows = (items.select("item_id", "item_words", F.explode(_windows(F.col("item_words"), length)).alias("w"))
                     .where(2 * own_words(F.col("w.at")) >= F.least(F.lit(WINDOW), F.size("item_words")))
                     .select("item_id", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash")))
 
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    windows = texts.select("doc_id", F.transform(F.array(template_words(F.col("text"))),
-                                                 lambda w: _windows(w, STRIDE))[0].alias("windows"))
+    every = lambda words: F.flatten(F.array_compact(F.array(*[_windows(words, F.lit(n)) for n in lengths or [WINDOW]])))
+    windows = texts.select("doc_id", F.transform(F.array(template_words(F.col("text"))), every)[0].alias("windows"))
     hits = (windows.select("doc_id", F.explode("windows").alias("w")).select("doc_id", "w.at", "w.hash")
             .join(_hinted(item_windows), "hash")
             .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("position")).distinct())
