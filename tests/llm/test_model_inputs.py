@@ -1,8 +1,10 @@
 """Scoring, packing, chat formatting and captures: exact round trips and plain versions."""
 
+import gzip
 import math
 import os
 import random
+import re
 from collections import Counter
 from zlib import crc32
 
@@ -102,6 +104,9 @@ def test_captures_survive_their_archive(spark, tmp_path):
     rows = [(1, "http://a/", page), (2, "http://b/", page), (3, None, None), (4, "u\r\nX: y", ""), (5, "http://c/", trap), (6, "s", "short"), (7, "s", "short")]
     captures = spark.createDataFrame(rows, "capture_id long, uri string, payload string")
     warc.write_archives(captures, str(tmp_path / "w"), records_per_file=4)
+    archives = "".join(gzip.open(f, "rt", newline="").read() for f in (tmp_path / "w").glob("*.gz"))
+    assert len(re.findall(r"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", archives)) == 3 * len(rows)
+    assert archives.count(f"WARC-Profile: {warc.REVISIT_PROFILE}\r\n") == 1
     whole = warc.assemble_captures(warc.read_archives(spark, str(tmp_path / "w")))
     digests = {r.page_id: r for r in warc.captures_digest(whole).collect()}
     assert {k: (r.record_type, r.refers_to, r.payload_bytes) for k, r in digests.items()} == {

@@ -6,6 +6,7 @@ payload) and a metadata record, tied together by ``WARC-Concurrent-To``.
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 from collections.abc import Iterator
 from hashlib import sha256
@@ -27,10 +28,14 @@ _ARROW = pa.schema([
 ])
 
 
-def _record(kind, record_id, content_type, block, *headers):
+#: Says why a revisit record has no payload.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
+def _record(kind, record_id, date, content_type, block, *headers):
     """One record as text: a header block, an empty line and the content."""
     lines = [F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")) for name, value in headers]
-    return F.concat(F.lit("WARC/1.1\r\nWARC-Type: "), kind, F.lit("\r\nWARC-Record-ID: "), record_id, F.lit("\r\n"),
+    return F.concat(F.lit("WARC/1.1\r\nWARC-Type: "), kind, F.lit("\r\nWARC-Record-ID: "), record_id, F.lit(f"\r\nWARC-Date: {date}\r\n"),
                     *[F.coalesce(line, F.lit("")) for line in lines],
                     F.lit(f"Content-Type: {content_type}\r\nContent-Length: "),
                     F.octet_length(block).cast("string"), F.lit("\r\n\r\n"), block)
@@ -42,7 +47,9 @@ def write_archives(captures: DataFrame, path: str, records_per_file: int = 6000)
     Of the captures with equal payloads of at least ``REVISIT_BYTES`` bytes, the
     one with the smallest id becomes a response and the others revisit it. NULL
     payloads count as empty and NULL addresses as unknown. Ids must be unique.
+    All records bear the time of writing.
     """
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("payload"), F.lit(""))
     rows = captures.select("capture_id", F.coalesce("uri", F.lit("urn:unknown")).alias("uri"),
                            payload.alias("payload"), F.sha2(payload.cast("binary"), 256).alias("digest"))
@@ -58,14 +65,15 @@ def write_archives(captures: DataFrame, path: str, records_per_file: int = 6000)
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"),
                     F.when(again, F.lit("")).otherwise(F.col("payload")))
     response = _record(
-        F.when(again, F.lit("revisit")).otherwise(F.lit("response")), name("response"),
+        F.when(again, F.lit("revisit")).otherwise(F.lit("response")), name("response"), date,
         "application/http;msgtype=response", http, ("WARC-Target-URI", uri),
         ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
-        ("WARC-Refers-To", F.when(again, name("response", "original"))))
-    request = _record(F.lit("request"), name("request"), "application/http;msgtype=request",
+        ("WARC-Refers-To", F.when(again, name("response", "original"))),
+        ("WARC-Profile", F.when(again, F.lit(REVISIT_PROFILE))))
+    request = _record(F.lit("request"), name("request"), date, "application/http;msgtype=request",
                       F.lit("GET / HTTP/1.1\r\n\r\n"), ("WARC-Target-URI", uri),
                       ("WARC-Concurrent-To", name("response")))
-    metadata = _record(F.lit("metadata"), name("metadata"), "application/warc-fields",
+    metadata = _record(F.lit("metadata"), name("metadata"), date, "application/warc-fields",
                        F.concat(F.lit("capture: "), F.col("capture_id").cast("string"), F.lit("\r\n")),
                        ("WARC-Target-URI", uri), ("WARC-Concurrent-To", name("response")))
     (rows.select(F.explode(F.array(request, response, metadata)).alias("value"))
