@@ -182,3 +182,34 @@ def test_stored_bitmaps_count_customers_of_any_range(spark, star):
             F.col("order_date").between(F.lit(first or "0001-01-01").cast("date"), F.lit(last or "9999-01-01").cast("date")))
         want = _map(rows.groupBy("category_name").agg(F.count_distinct("customer_key").alias("n")), "category_name", "n")
         assert _map(measures.unique_customers(daily, ["category_name"], first, last), "category_name", "unique_customers") == want
+
+
+def test_holidays_against_the_same_weekday(spark, star):
+    days = spark.createDataFrame([(D(2023, 1, 1), D(2024, 12, 31))], "start date, end date")
+    holidays = spark.createDataFrame([(None, 1, 10), (None, 1, 10), (2024, 1, 13), (2024, 6, 1)], "year int, month int, day int")
+    dates = calendar(days, holidays)
+    assert {r["date"] for r in dates.where("is_holiday").collect()} == {
+        D(2023, 1, 10), D(2024, 1, 10), D(2024, 1, 13), D(2024, 6, 1)}
+    assert dates.count() == star.date.count() and dates.columns == star.date.columns
+    rows = {r["date"]: tuple(r)[1:] for r in measures.holiday_sales_effect(replace(star, date=dates)).collect()}
+    # 13 January 2024 is compared with five Saturdays, of which the 20th sold 100; later ones lie outside the span.
+    assert rows == {D(2023, 1, 10): ("Tuesday", 400, 0.0, None), D(2024, 1, 10): ("Wednesday", 500, 0.0, None),
+                    D(2024, 1, 13): ("Saturday", 0, 20.0, -1.0)}
+
+
+def test_margin_takes_the_cost_of_the_order_date(spark):
+    change, end = dt.datetime(2025, 1, 10, 2), dt.datetime(9999, 12, 31)
+    products = spark.createDataFrame(
+        [(1, 7, Decimal(2), dt.datetime(2025, 1, 1, 2), change), (1, 8, Decimal(3), change, end),
+         (2, None, Decimal(1), dt.datetime(2025, 1, 1, 2), end)],
+        "product_id long, product_subcategory_id int, standard_cost decimal(19,4), valid_from timestamp_ntz, valid_to timestamp_ntz")
+    # The price changes at 02:00 on the 10th, so lines of that day still have the old cost.
+    fact = spark.createDataFrame(
+        [(1, D(2025, 1, 10), 5, Decimal(20)), (1, D(2025, 1, 10), 1, Decimal(4)), (1, D(2025, 1, 11), 2, Decimal(6)),
+         (2, D(2025, 1, 5), 1, Decimal(0)), (2, D(2025, 1, 1), 1, Decimal(9)), (3, D(2025, 2, 1), 1, Decimal(9))],
+        "product_id long, order_date date, order_qty smallint, line_total decimal(19,4)")
+    subcategory = spark.createDataFrame([(7, 70), (8, None)], "product_subcategory_id int, product_category_id int")
+    category = spark.createDataFrame([(70, "Bikes")], "product_category_id int, name string")
+    rows = {tuple(r)[:3]: tuple(r)[3:] for r in measures.gross_margin_by_category(fact, products, subcategory, category).collect()}
+    assert rows == {(2025, 1, "Bikes"): (24, 12, 12, 0.5, 0), (2025, 1, None): (15, 7, -1, -1 / 6, 1),
+                    (2025, 2, None): (9, None, None, None, 1)}

@@ -3,7 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
-from tidemart.operators.reconciliation import batch_run_reconciliation, order_total_mismatches
+from tidemart.operators.reconciliation import (batch_run_reconciliation, compare_states, order_total_mismatches,
+                                               summarise_findings)
 
 
 def test_order_totals(spark):
@@ -31,3 +32,14 @@ def test_runs_against_audit(spark):
     rows = {r[0]: tuple(r)[1:] for r in batch_run_reconciliation(runs, given, audit).collect()}
     assert rows == {1: (2, 1, 1, "Failed", 2, 7, 1, 3, True), 2: (1, 0, 0, None, 0, 0, 0, 0, True),
                     3: (0, 0, 0, None, 1, 1, 0, 0, False), 4: (1, 1, 0, "Succeeded", 0, 0, 0, 0, False)}
+
+
+def test_stored_rows_against_source(spark):
+    source = spark.createDataFrame([(1, "a", None), (2, "b", 5), (3, "c", 1), (4, None, 4)], "id long, name string, n int")
+    stored = spark.createDataFrame([(1, "a", None), (2, "B", None), (4, None, 4), (9, "x", 9)], "id long, name string, n int")
+    findings = compare_states(source, stored, "id", "t")
+    assert {tuple(r)[1:] for r in findings.collect()} == {
+        (2, "name", "different", "b", "B"), (2, "n", "different", "5", None), (3, "name", "missing", "c", None),
+        (3, "n", "missing", "1", None), (9, "name", "extra", None, "x"), (9, "n", "extra", None, "9")}
+    counts = {tuple(r) for r in summarise_findings(findings, {"t": (stored, "id"), "u": (source, "id")}).collect()}
+    assert counts == {("t", "name", 3, 1, 1, 1), ("t", "n", 3, 1, 1, 1), ("u", "name", 4, 0, 0, 0), ("u", "n", 4, 0, 0, 0)}

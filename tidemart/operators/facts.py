@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemart.functions.cdc import OP_DELETE, OP_INSERT, OP_UPDATE_AFTER, batch_id, batch_time
+from tidemart.functions.spans import merged_ends, running, span_ends
 
 CORRECTION_WINDOW_DAYS = 7
 
@@ -320,20 +321,32 @@ class FactReplay:
         waiting = (self.timeline.join(loaded, "sales_order_detail_id", "left")
                    .where(F.col("ready") & ~F.col("usable")
                           & (F.col("load_b").isNull() | (F.col("b") < F.col("load_b")))))
-        spans = (waiting
-                 .groupBy(F.col("ins")["sales_order_id"].alias("sales_order_id"), "b", "next_b",
-                          (F.col("hdr").isNotNull()).alias("deleted"))
-                 .agg(F.count("*").alias("lines"), F.min("first_insert_day").alias("oldest")))
+        spans = waiting.select(F.col("ins")["sales_order_id"].alias("sales_order_id"), "b", "next_b",
+                               "first_insert_day", F.col("hdr").isNotNull().alias("deleted"))
+        batches = batch_days.select(F.col("b").alias("day")).distinct()
+
+        # Lines, by the day their first insert landed: the rows grow with days, not with orders.
+        by_age = span_ends(spans, ["first_insert_day"], "b", "next_b", F.lit(1))
+        age = Window.partitionBy("first_insert_day").orderBy("day")
+        held = (by_age.select("first_insert_day", "day", F.sum("change").over(running(["first_insert_day"])).alias("lines"),
+                              F.lead("day").over(age).alias("until"))
+                .where(F.col("lines") > 0))
         # The last batch day closes spans still open; one scalar, read once.
-        last_day = batch_days.agg(F.max("b")).first()[0]
-        days = spans.select("*", F.explode(F.sequence(
-            "b", F.coalesce(F.date_sub("next_b", 1), F.lit(last_day)))).alias("day"))
-        days = days.join(F.broadcast(batch_days.select(F.col("b").alias("day"))), "day")
-        return (days.groupBy("day")
-                .agg(F.sum("lines").cast("bigint").alias("waiting_lines"),
-                     F.count_distinct("sales_order_id").alias("waiting_orders"),
-                     F.count_distinct(F.when(F.col("deleted"), F.col("sales_order_id"))).alias("deleted_orders"),
-                     F.min("oldest").alias("oldest_wait_date"))
+        last_day = batches.agg(F.max("day")).first()[0]
+        to_the_end = F.coalesce(F.date_sub("until", 1), F.lit(last_day))
+        lines = (held.select("first_insert_day", "lines", F.explode(F.sequence("day", to_the_end)).alias("day"))
+                 .groupBy("day").agg(F.sum("lines").alias("waiting_lines"),
+                                     F.min("first_insert_day").alias("oldest_wait_date")))
+
+        # An order counts once while any of its lines waits. All its lines see the same header.
+        order = ["sales_order_id", "deleted"]
+        changes = (merged_ends(span_ends(spans, order, "b", "next_b", F.lit(1)), order).groupBy("day")
+                   .agg(F.sum("change").alias("orders"), F.sum(F.when(F.col("deleted"), F.col("change"))).alias("deleted")))
+        so_far = running([])
+        orders = (batches.join(changes, "day", "full")
+                  .select("day", F.sum("orders").over(so_far).alias("waiting_orders"),
+                          F.coalesce(F.sum("deleted").over(so_far), F.lit(0)).alias("deleted_orders")))
+        return (lines.join(batches, "day").join(orders, "day")
                 .select(batch_id("day").alias("batch_id"), "waiting_lines", "waiting_orders",
                         "deleted_orders", "oldest_wait_date"))
 

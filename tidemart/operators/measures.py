@@ -456,3 +456,56 @@ def unique_customers(daily: DataFrame, by: list[str | Column], first_day: str |
     merged = daily.groupBy(*by, "bucket").agg(F.bitmap_count(F.bitmap_or_agg("customers")).alias("n"))
     names = [c for c in merged.columns if c not in ("bucket", "n")]
     return merged.groupBy(*names).agg(F.sum("n").alias("unique_customers"))
+
+
+def holiday_sales_effect(star: Star) -> DataFrame:
+    """Each holiday's sales against the mean of the same weekday up to four weeks
+    before and after, from the first to the last day with sales.
+
+    Other holidays and days outside the span are left out of the mean; a day without
+    sales counts as 0. All rows here are calendar days.
+    """
+    everything = Window.partitionBy()
+    sold = F.when(F.col("daily_sales").isNotNull(), F.col("date"))
+    days = (_daily_sales(star)
+            .select("date", "day_name", "is_holiday", F.coalesce("daily_sales", F.lit(0)).cast(SUM_TYPE).alias("total_sales"),
+                    F.min(sold).over(everything).alias("_first"), F.max(sold).over(everything).alias("_last"))
+            .where(F.col("date").between(F.col("_first"), F.col("_last"))))
+    weeks = F.explode(F.array(*[F.lit(7 * w) for w in (-4, -3, -2, -1, 1, 2, 3, 4)]))
+    near = (days.where("is_holiday").select(F.col("date").alias("holiday"), weeks.alias("_shift"))
+            .select("holiday", F.date_add("holiday", F.col("_shift")).alias("date")))
+    usual = (near.join(days.where("not is_holiday").select("date", "total_sales"), "date").groupBy("holiday")
+             .agg((F.sum("total_sales").cast("double") / F.count("*")).alias("usual_sales"))
+             .withColumnRenamed("holiday", "date"))
+    return (days.where("is_holiday").join(usual, "date", "left")
+            .select("date", "day_name", "total_sales", "usual_sales",
+                    (_ratio(F.col("total_sales"), F.col("usual_sales")) - 1).alias("effect")))
+
+
+def gross_margin_by_category(fact: DataFrame, products: DataFrame, subcategory: DataFrame,
+                             category: DataFrame) -> DataFrame:
+    """Sales, cost and margin per month and category, each line at the standard cost of the
+    product version valid when its order date began.
+
+    Lines are first added up per product and day, so a product that most orders hold costs
+    one row a day in the join. Lines without a version have neither cost nor category.
+    """
+    sold = (fact.groupBy("product_id", "order_date")
+            .agg(F.sum("line_total").alias("sales"), F.sum("order_qty").alias("quantity"), F.count("*").alias("lines")))
+    groups = (subcategory.select("product_subcategory_id", "product_category_id")
+              .join(category.select("product_category_id", F.col("name").alias("category_name")), "product_category_id")
+              .select("product_subcategory_id", "category_name"))
+    versions = (products.select(F.col("product_id").alias("_id"), "product_subcategory_id", "standard_cost",
+                                "valid_from", "valid_to")
+                .join(groups, "product_subcategory_id", "left"))
+    begins = F.col("order_date").cast("timestamp_ntz")
+    valid = (F.col("product_id") == F.col("_id")) & (F.col("valid_from") <= begins) & (begins < F.col("valid_to"))
+    costed = F.col("standard_cost").isNotNull()
+    cells = (sold.join(versions, valid, "left")
+             .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"), "category_name")
+             .agg(_sum("sales").alias("total_sales"), _sum(F.col("quantity") * F.col("standard_cost")).alias("total_cost"),
+                  _sum(F.when(costed, F.col("sales"))).alias("_costed"),
+                  F.sum(F.when(costed, 0).otherwise(F.col("lines"))).alias("lines_without_cost")))
+    margin = (F.col("_costed") - F.col("total_cost")).cast(SUM_TYPE)
+    return cells.select("year", "month", "category_name", "total_sales", "total_cost", margin.alias("gross_margin"),
+                        _ratio(margin, F.col("_costed")).alias("margin_rate"), "lines_without_cost")

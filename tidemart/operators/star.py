@@ -107,18 +107,31 @@ def gold_dim_territory(territory: DataFrame, refresh_ts=None) -> DataFrame:
                         _load_ts(refresh_ts).alias("load_ts"))
 
 
-def gold_dim_date(headers: DataFrame) -> DataFrame:
-    """Calendar over whole years covering every order, due and ship date."""
+def gold_dim_date(headers: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
+    """Calendar over whole years covering every order, due and ship date, with
+    the ``holidays`` of :func:`calendar`."""
     span = headers.agg(F.least(F.min("order_date"), F.min("due_date"), F.min("ship_date")).alias("lo"),
                        F.greatest(F.max("order_date"), F.max("due_date"), F.max("ship_date")).alias("hi"))
     return calendar(span.select(F.make_date(F.year("lo"), F.lit(1), F.lit(1)).alias("start"),
-                                F.make_date(F.year("hi"), F.lit(12), F.lit(31)).alias("end")))
+                                F.make_date(F.year("hi"), F.lit(12), F.lit(31)).alias("end")), holidays)
 
 
-def calendar(bounds: DataFrame) -> DataFrame:
-    """One row per date from ``start`` to ``end`` of the one-row ``bounds``."""
+def calendar(bounds: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
+    """One row per date from ``start`` to ``end`` of the one-row ``bounds``.
+
+    ``holidays`` is a table with ``year``, ``month`` and ``day``; a NULL year
+    stands for every year. Without it no date is a holiday.
+    """
     days = bounds.where(F.col("start").isNotNull()).select(
         F.explode(F.sequence("start", "end")).alias("date"))
+    if holidays is None:
+        days = days.withColumn("is_holiday", F.lit(False))
+    else:
+        free = holidays.select("year", "month", "day").distinct()
+        on = ((F.month("date") == free["month"]) & (F.day("date") == free["day"])
+              & F.coalesce(free["year"] == F.year("date"), free["year"].isNull()))
+        marked = days.join(free, on, "left_semi").withColumn("_free", F.lit(True))
+        days = days.join(marked, "date", "left").select("date", F.col("_free").isNotNull().alias("is_holiday"))
     dow = F.dayofweek("date")
     return days.select(
         F.date_format("date", "yyyyMMdd").cast("int").alias("date_key"),
@@ -131,7 +144,7 @@ def calendar(bounds: DataFrame) -> DataFrame:
         dow.alias("day_of_week"),
         F.date_format("date", "EEEE").alias("day_name"),
         dow.isin(1, 7).alias("is_weekend"),
-        F.lit(False).alias("is_holiday"),
+        "is_holiday",
     )
 
 

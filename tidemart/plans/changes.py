@@ -16,6 +16,8 @@ from tidemart.operators import changes, conversion
 from tidemart.schemas import CUSTOMER, FEEDS, ORDER_DETAIL, ORDER_HEADER, PRODUCT
 from tidemart.session import cut_lineage, scratch_path
 from tidemart.sources import extract
+from tidemart.sources.staging import StagingArea
+from tidemart.sources.store import VersionedStore
 from tidemart.sources.tables import read_feed
 from tidemart.operators.control import ERROR_LOG_SCHEMA, append_error_log
 
@@ -32,26 +34,32 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _staged(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Stage a feed's landing days in a new area and read its staging table."""
+    area = StagingArea(VersionedStore(spark, scratch_path(spark, f"staging-{uuid.uuid4().hex}")))
+    area.replace({name: read_feed(spark, root, name)})
+    return area.read(name)
+
+
 def stage_product_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Product inserts and after-images, labelled, hashed, with lineage."""
-    staged = changes.add_lineage(changes.stage_changes(read_feed(spark, root, "product_cdc"), PRODUCT))
-    return staged.select("product_id", "cdc_lsn", "cdc_seq", "cdc_op", "operation_type", "row_hash",
-                         "ingest_date", "name", "color", "standard_cost", "list_price", "product_subcategory_id")
+    """Product inserts and after-images, labelled and hashed, from their staging table."""
+    return _staged(spark, root, "product_cdc").select(
+        "product_id", "cdc_lsn", "cdc_seq", "cdc_op", "operation_type", "row_hash",
+        "ingest_date", "name", "color", "standard_cost", "list_price", "product_subcategory_id")
 
 
 def stage_customer_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Customer inserts and after-images, labelled, hashed, with lineage."""
-    staged = changes.add_lineage(changes.stage_changes(read_feed(spark, root, "customer_cdc"), CUSTOMER))
-    return staged.select("customer_id", "cdc_lsn", "cdc_seq", "cdc_op", "operation_type", "row_hash",
-                         "ingest_date", "customer_type", "territory_id", "account_number")
+    """Customer inserts and after-images, labelled and hashed, from their staging table."""
+    return _staged(spark, root, "customer_cdc").select(
+        "customer_id", "cdc_lsn", "cdc_seq", "cdc_op", "operation_type", "row_hash",
+        "ingest_date", "customer_type", "territory_id", "account_number")
 
 
 def stage_order_detail_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Order-line inserts, labelled, with lineage."""
-    staged = changes.add_lineage(changes.stage_changes(read_feed(spark, root, "order_detail_cdc"), ORDER_DETAIL))
-    return staged.select("sales_order_detail_id", "sales_order_id", "cdc_lsn", "cdc_op", "operation_type",
-                         "ingest_date", "order_qty", "product_id", "unit_price", "unit_price_discount",
-                         "line_total")
+    """Order-line inserts, labelled, from their staging table."""
+    return _staged(spark, root, "order_detail_cdc").select(
+        "sales_order_detail_id", "sales_order_id", "cdc_lsn", "cdc_op", "operation_type",
+        "ingest_date", "order_qty", "product_id", "unit_price", "unit_price_discount", "line_total")
 
 
 def staged_change_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -6,10 +6,13 @@ returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.operators import measures, star
+from tidemart.operators import fulfilment, measures, star
+from tidemart.plans.changes import order_header_upsert
 from tidemart.plans.warehouse import Warehouse
 from tidemart.session import cut_lineage
 
@@ -154,6 +157,32 @@ def unique_customers_by_period(spark: SparkSession, root: str) -> DataFrame:
     return pages[0].unionByName(pages[1]).unionByName(pages[2])
 
 
+# Public holidays of every year, as (year, month, day) with no year.
+HOLIDAYS = [(None, 1, 1), (None, 5, 1), (None, 12, 25), (None, 12, 26)]
+
+
+def holiday_sales_effect(spark: SparkSession, root: str, holidays: DataFrame | None = None) -> DataFrame:
+    """Sales of each holiday against the same weekday's usual sales. The calendar is
+    written again with the given table of holidays, by default :data:`HOLIDAYS`."""
+    w = Warehouse.open(spark, root)
+    if holidays is None:
+        holidays = spark.createDataFrame(HOLIDAYS, "year int, month int, day int")
+    dates = cut_lineage(star.gold_dim_date(w.feed("order_header_cdc"), holidays), "gold_dim_date")
+    return measures.holiday_sales_effect(replace(w.star, date=dates))
+
+
+def gross_margin_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Gross margin per month and product category at the cost valid on the order date."""
+    w = Warehouse.open(spark, root)
+    return measures.gross_margin_by_category(w.fact, w.dim_product, w.table("product_subcategory"),
+                                             w.table("product_category"))
+
+
+def order_backlog_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Orders received, shipped, open and overdue per territory and day."""
+    return fulfilment.order_backlog_by_day(order_header_upsert(spark, root))
+
+
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of products that orders contain together, with their lift."""
     return measures.products_bought_together(Warehouse.open(spark, root).fact)

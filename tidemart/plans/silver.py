@@ -9,16 +9,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.functions.cdc import batch_id
-from tidemart.operators import control, reconciliation, scd2
-from tidemart.operators.facts import FACT_COLUMNS
+from tidemart.functions.cdc import OP_DELETE, OP_INSERT, OP_UPDATE_AFTER, batch_id
+from tidemart.operators import changes as change_ops
+from tidemart.operators import control, lineage, reconciliation, scd2
+from tidemart.operators.facts import FACT_COLUMNS, HEADER_FIELDS, FactReplay
 from tidemart.operators.rules import Rule, check_table, score_rules
 from tidemart.plans.changes import order_header_upsert
 from tidemart.plans.incremental import GOLD_TABLES, LOOKUPS, SILVER_TABLES, StoredWarehouse, refresh_gold
 from tidemart.plans.warehouse import Warehouse
 from tidemart.schemas import CUSTOMER, FEEDS, ORDER_DETAIL, PRODUCT
 from tidemart.session import cut_lineage, scratch_path
-from tidemart.sources.tables import read_table
+from tidemart.sources.staging import StagingArea
+from tidemart.sources.store import VersionedStore
+from tidemart.sources.tables import read_feed, read_table
 
 LATENCY_AS_OF = "2026-01-08 00:00:00"
 
@@ -177,3 +180,40 @@ def warehouse_quality_report(spark: SparkSession, root: str, rules: list[Rule] =
     checked = {n: cut_lineage(check_table(rows, key, [r for r in rules if r.table == n], references), "checked_rows")
                for n, (rows, key) in tables.items() if any(r.table == n for r in rules)}
     return score_rules(checked, rules)
+
+
+def reconcile_silver_with_source(spark: SparkSession, root: str) -> DataFrame:
+    """Per column, how many current silver rows no longer match the source's latest state.
+    Every departure is written to a findings table, and the counts are read from there."""
+    w = Warehouse.open(spark, root)
+
+    def latest(spec):
+        state = change_ops.latest_state(w.feed(spec.name), spec.key, spec.columns)
+        return change_ops.live_rows(state, spec.key, spec.columns)
+
+    orders = order_header_upsert(spark, root).select("sales_order_id", *HEADER_FIELDS)
+    sources = {PRODUCT: latest(PRODUCT), CUSTOMER: latest(CUSTOMER),
+               ORDER_DETAIL: latest(ORDER_DETAIL).join(orders, "sales_order_id", "left")}
+    stored = {PRODUCT: w.dim_product.where("is_current").select(PRODUCT.columns),
+              CUSTOMER: w.dim_customer.where("is_current").select(CUSTOMER.columns),
+              ORDER_DETAIL: w.fact.select(*ORDER_DETAIL.columns, *HEADER_FIELDS)}
+    found = [reconciliation.compare_states(rows, stored[spec], spec.key, spec.silver_table)
+             for spec, rows in sources.items()]
+    findings = cut_lineage(reduce(DataFrame.unionByName, found), "silver_findings")
+    return reconciliation.summarise_findings(findings, {s.silver_table: (rows, s.key) for s, rows in stored.items()})
+
+
+def trace_silver_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every silver row with the landed change that its values come from. All four feeds are
+    staged with their lineage, and the silver tables are loaded from the staging tables."""
+    area = StagingArea(VersionedStore(spark, scratch_path(spark, f"staging-{uuid.uuid4().hex}")))
+    area.replace({n: read_feed(spark, root, n) for n in FEEDS}, ops=(OP_DELETE, OP_INSERT, OP_UPDATE_AFTER))
+    traced = []
+    for spec in (PRODUCT, CUSTOMER):
+        staged = area.read(spec.name)
+        versions = cut_lineage(scd2.replay_history(staged, spec), "traced_versions")
+        traced.append(lineage.version_origins(versions, staged, spec))
+    lines = area.read("order_detail_cdc")
+    replay = FactReplay(lines, area.read("order_header_cdc"), keep=cut_lineage)
+    traced.append(lineage.line_origins(replay.corrected, lines))
+    return reduce(DataFrame.unionByName, traced)
