@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bruteforce import load_rows, replay_fact
-from tidemart.operators.facts import FACT_COLUMNS, FactReplay
-from tidemart.plans.incremental import StoredWarehouse, both_order_feeds
+from tidemart.functions import blocks
+from tidemart.operators.facts import CORRECTION_WINDOW_DAYS, FACT_COLUMNS, FactReplay
+from tidemart.plans.incremental import FACT_TABLE, HEADERS, WAITING, StoredWarehouse, both_order_feeds
 from tidemart.sources.tables import read_feed, table_path
 
 
@@ -39,7 +40,8 @@ def test_fact_replay_matches_row_by_row(spark, data_dir, folder):
     assert got_wait == waiting
 
 
-def test_loads_of_any_split_equal_the_replay(spark, odd_dir, tmp_path):
+def test_loads_of_any_split_equal_the_replay(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BITS", 6)
     details = read_feed(spark, odd_dir, "order_detail_cdc")
     headers = read_feed(spark, odd_dir, "order_header_cdc")
     orders = both_order_feeds(headers, details)
@@ -56,3 +58,35 @@ def test_loads_of_any_split_equal_the_replay(spark, odd_dir, tmp_path):
     assert not stored.load_facts(runs[-1]) and not stored.load_facts(orders.limit(0))
     assert _strs(stored.fact().collect()) == expected
     assert stored.audit_log().count() == len(days)
+
+
+def test_a_late_part_of_the_first_day_changes_no_other_line(spark, odd_dir, tmp_path):
+    details = read_feed(spark, odd_dir, "order_detail_cdc")
+    headers = read_feed(spark, odd_dir, "order_header_cdc")
+    orders = both_order_feeds(headers, details)
+    late = ((F.col("ingest_date") == orders.agg(F.min("ingest_date")).first()[0])
+            & (F.pmod(F.xxhash64("cdc_lsn", "cdc_seq"), F.lit(2)) == 0))
+    stored = StoredWarehouse(spark, str(tmp_path / "late"))
+    for rows in (orders.where(~late), orders.where(late)):
+        assert stored.load_facts(rows)
+    assert _strs(stored.fact().collect()) == _strs(FactReplay(details, headers).fact().select(FACT_COLUMNS).collect())
+
+
+def test_a_daily_load_leaves_old_orders_alone(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BITS", 8)
+    orders = both_order_feeds(*(read_feed(spark, small_dir, n) for n in ("order_header_cdc", "order_detail_cdc")))
+    day = F.col("ingest_date")
+    last = orders.agg(F.max(day)).first()[0]
+    stored = StoredWarehouse(spark, str(tmp_path / "daily"))
+    assert stored.load_facts(orders.where(day < last))
+    before = {t: stored.store.current_paths(t) for t in (HEADERS, FACT_TABLE)}
+    assert stored.load_facts(orders.where(day == last))
+    named = {str(b) for b in blocks.named_blocks(orders.where(day == last), "sales_order_id")}
+    after = {t: stored.store.current_paths(t) for t in before}
+    assert {b for b, path in after[HEADERS].items() if before[HEADERS].get(b) != path} == named
+    assert len(named) < len(after[HEADERS]) / 4
+    assert any(path == before[FACT_TABLE].get(year) for year, path in after[FACT_TABLE].items())
+    # updates of loaded lines are kept only while a correction is possible
+    updates = stored.store.read(WAITING).where("cdc_op = 4").join(stored.fact().select(
+        "sales_order_detail_id", F.col("order_date").alias("ordered")), "sales_order_detail_id")
+    assert updates.where(F.col("ordered") < F.date_sub(F.lit(last), CORRECTION_WINDOW_DAYS)).isEmpty()

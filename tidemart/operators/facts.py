@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemart.functions.blocks import named_blocks, within_blocks
 from tidemart.functions.cdc import OP_DELETE, OP_INSERT, OP_UPDATE_AFTER, batch_id, batch_time
 from tidemart.functions.spans import merged_ends, running, span_ends
 
@@ -242,14 +243,18 @@ class FactReplay:
         To carry on from a ``stored`` fact, pass the rows of
         :func:`carried_headers` and :func:`carried_lines` with the new ones,
         and the first new landing day. :meth:`fact` then returns only the
-        lines that are new or offered a correction.
+        lines that are new or offered a correction. Of the stored fact, only
+        lines in the new rows' blocks of ids and recent orders are read.
         """
         keep = keep or (lambda df, name: df)
         self.details = details
         self.headers = headers
         inserts = details
         if stored is not None:
-            inserts = details.join(stored.select("sales_order_detail_id"), "sales_order_detail_id", "left_anti")
+            new = named_blocks(details.where(F.col("ingest_date") >= F.lit(first_day)), "sales_order_detail_id")
+            self.known = (stored.where(within_blocks("sales_order_detail_id", new))
+                          .select("sales_order_detail_id", "order_date"))
+            inserts = details.join(self.known, "sales_order_detail_id", "left_anti")
         self.inserts = inserts
         self.timeline = keep(line_timeline(inserts, headers), "line_timeline")
         self.loaded = loaded_lines(self.timeline)
@@ -272,16 +277,25 @@ class FactReplay:
                 .agg(F.max_by(F.struct(*columns), F.struct("cdc_lsn", "cdc_seq", "cdc_op")).alias("h"))
                 .select("sales_order_id", "h.*"))
 
-    def carried_lines(self) -> DataFrame:
-        """Line changes the next run needs: the last insert of each waiting
-        line, and the updates seen so far, so that none is judged twice."""
+    def carried_lines(self, last_day) -> DataFrame:
+        """Line changes that runs after ``last_day`` need: the last insert of each
+        waiting line, and the updates seen so far, so that none is judged twice.
+        Updates of loaded lines carry the order date and go once it is too old for
+        corrections."""
         columns = ["sales_order_id", "product_id", *MEASURES, "cdc_lsn", "cdc_seq", "cdc_op", "ingest_date"]
         waiting = (self.inserts.where((F.col("cdc_op") == OP_INSERT) & F.col("sales_order_detail_id").isNotNull())
                    .join(self.loaded.select("sales_order_detail_id"), "sales_order_detail_id", "left_anti")
                    .groupBy("sales_order_detail_id")
                    .agg(F.max_by(F.struct(*columns), F.struct("cdc_lsn", "cdc_seq")).alias("i"))
                    .select("sales_order_detail_id", "i.*"))
-        seen = self.updates.withColumn("cdc_op", F.lit(OP_UPDATE_AFTER))
+        loaded = (self.loaded.select("sales_order_detail_id", F.col("hdr")["order_date"].alias("order_date"))
+                  .unionByName(self.known)
+                  .unionByName(self.details.where(F.col("order_date").isNotNull())
+                               .select("sales_order_detail_id", "order_date"))
+                  .groupBy("sales_order_detail_id").agg(F.max("order_date").alias("order_date"), F.lit(True).alias("loaded")))
+        seen = (self.updates.join(loaded, "sales_order_detail_id", "left")
+                .where(F.coalesce(_recent(F.col("order_date"), F.lit(last_day)), F.col("loaded").isNull()))
+                .drop("loaded").withColumn("cdc_op", F.lit(OP_UPDATE_AFTER)))
         return waiting.unionByName(seen, allowMissingColumns=True)
 
     def load_counts(self) -> DataFrame:
