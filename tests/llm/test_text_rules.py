@@ -108,10 +108,22 @@ def test_the_forest_tells_keys_from_numbers_in_held_out_findings(spark):
         F.concat(F.lit("call 1234567890"), (F.col("id") + 100000).cast("string"), F.lit(" now"))).alias("text"))
     found = secrets.find_candidates(docs).withColumn("is_secret", F.col("doc_id") % 2 == 0)
     assert found.count() == 400
-    model = secrets.train_filter(found.where("doc_id < 200"))
-    judged = secrets.classify(found.where("doc_id >= 200").drop("is_secret"), model)
+    words = secrets.common_words(docs)
+    model = secrets.train_filter(found.where("doc_id < 200"), words)
+    judged = secrets.classify(found.where("doc_id >= 200").drop("is_secret"), model, words)
     assert judged.where("is_secret <> (doc_id % 2 = 0)").count() == 0
-    assert secrets.scan_secrets(frame(spark, [None, "", "short 123"]), model).count() == 0
+    assert secrets.scan_secrets(frame(spark, [None, "", "short 123"]), model, words).count() == 0
+
+
+def test_coverage_counts_the_parts_that_the_documents_use_as_words(spark):
+    texts = ["The parser, (config) reads.", "the PARSER config\nxqzvw9", "the parser config", None, "", "the the the reads"]
+    words = secrets.common_words(frame(spark, texts), least_documents=3)
+    assert sorted(r.word for r in words.collect()) == ["config", "parser", "the"]
+    # made-up identifiers and a made-up key
+    found = spark.createDataFrame([(k, c) for k, c in enumerate(
+        ["theParserCONFIG1/config", "a8Qz7Lm2Xw9Rt4Vb6", "parser-parser-12", "parser-parser-12", None])], "doc_id long, candidate string")
+    got = {r.candidate: r.in_words for r in secrets.dictionary_coverage(found, words).collect()}
+    assert got == pytest.approx({"theParserCONFIG1/config": 21 / 23, "parser-parser-12": 12 / 16})
 
 
 def test_neighbouring_candidates_and_unspaced_names_are_found(spark):
@@ -125,5 +137,5 @@ def test_neighbouring_candidates_and_unspaced_names_are_found(spark):
         (0, "", mail, f', token = "{key}'[:20]), (0, f'{mail}, token = "'[-40:], key, f'" {key}'[:20]),
         (0, f'{mail}, token = "{key}" '[-40:], key, ""), (1, "api_key=", key, ""), (2, "env:api.token:", key + "=", ""),
         (3, "", texts[3], ""), (4, "", texts[4], ""), (5, "", texts[5], ""), (6, "x" * 39 + " ", key, "")]
-    features = secrets.describe(secrets.find_candidates(frame(spark, texts[1:2]))).first()
+    features = secrets.describe(secrets.find_candidates(frame(spark, texts[1:2])), secrets.common_words(frame(spark, texts))).first()
     assert features.near_secret == features.assigned == 1
