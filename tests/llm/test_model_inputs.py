@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemart.llm import chat, packing, scoring, warc
-from tidemart.llm.context_tree import ContextTree, grams_of
+from tidemart.llm.context_tree import DEPTH, ContextTree, grams_of
 
 
 def texts_of(n):
@@ -50,6 +50,17 @@ def test_scores_equal_a_plain_count_and_contexts_help_on_held_out_texts(spark):
     assert scoring.score_documents(docs.limit(0), F.lit(False)).count() == 0
 
 
+def levels_of(data, starts):
+    grams = grams_of(data, starts)
+    return [np.unique(grams & np.uint64((1 << 8 * (d + 1)) - 1), return_counts=True) for d in range(DEPTH + 1)]
+
+
+def test_bytes_never_seen_after_a_very_common_context_keep_a_probability():
+    levels = [(grams, counts * 10**10) for grams, counts in levels_of(np.frombuffer(b"aaaaaaaaaaaa", np.uint8), np.array([0]))]
+    contexts = np.uint64(int.from_bytes(b"aaaaa") << 8)
+    assert np.isfinite(ContextTree(levels).log10(contexts | np.arange(256, dtype=np.uint64))).all()
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_packed_pieces_hold_the_tokenizers_ids(spark, vocabulary):

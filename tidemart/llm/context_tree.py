@@ -94,7 +94,7 @@ class ContextTree:
                 mixed, reach = np.zeros(len(keys)), np.ones(len(keys))
             estimate = (ones + 0.5) / (zeros + ones + 1)
             self.keys.append(keys)
-            self.ones.append((mixed + reach * estimate).astype(np.float32))
+            self.ones.append(mixed + reach * estimate)
             mixed, reach = mixed + reach * stay[d] * estimate, reach * (1 - stay[d])
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
