@@ -61,6 +61,21 @@ def test_bytes_never_seen_after_a_very_common_context_keep_a_probability():
     assert np.isfinite(ContextTree(levels).log10(contexts | np.arange(256, dtype=np.uint64))).all()
 
 
+def test_scores_count_rare_contexts_of_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "GROUP_BYTES", 200_000)  # several groups of texts
+    texts = texts_of(1500)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in scoring.score_documents(docs, F.col("doc_id") % 4 == 1).collect()}
+    lines = [t + "\n" for t in texts]
+    learned = [t for k, t in enumerate(lines) if k % 4 != 1]
+    joined = np.frombuffer("".join(learned).encode(), np.uint8)
+    tree = ContextTree(levels_of(joined, np.cumsum([0, *map(len, learned[:-1])])))
+    for k in range(0, 1500, 50):
+        for doc in (k, k + 1):
+            want = tree.log10(grams_of(np.frombuffer(lines[doc].encode(), np.uint8), np.array([0]))).sum()
+            assert math.isclose(got[doc], want, rel_tol=1e-6)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_packed_pieces_hold_the_tokenizers_ids(spark, vocabulary):

@@ -1,9 +1,8 @@
 """Score documents with a context-tree model of bytes, beside a word-count baseline.
 
-The context tree learns byte counts of all training texts; contexts too rare to
-matter fall back on shorter ones, which bounds the model that is broadcast. Word
-counts have no such bound. They stay distributed: groups of texts send their
-distinct words, and get the corpus counts of just these back.
+Both models keep every count, so they grow with the texts and stay distributed:
+groups of texts send their distinct words and byte sequences, and get what the
+whole corpus says about just these back.
 """
 
 from __future__ import annotations
@@ -17,17 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm.context_tree import DEPTH, ContextTree, add_up, grams_of
+from tidemart.llm.context_tree import ContextTree, Trunk, add_up, branch_of, branch_sums, grams_of
 from tidemart.llm.tables import read_table
 from tidemart.session import cut_lineage
 
-#: Contexts seen less than once in so many training bytes use shorter ones. So
-#: there are at most this many contexts of each depth.
-CONTEXTS = 1 << 18
-#: Text bytes of a group that shares its word look-ups, and of a slice in memory.
+#: Text bytes of a group that shares its look-ups, and of a slice in memory.
 GROUP_BYTES, SLICE_BYTES = 12 << 20, 4 << 20
-#: Parts that byte counts are added up in.
-SHARDS = 64
 
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
           "score double, bits_per_byte double")
@@ -61,64 +55,16 @@ def _text_sizes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy(zero_copy_only=False)
 
 
-def learn_contexts(texts: DataFrame, training_bytes: int) -> ContextTree:
-    """The context tree of all ``texts``.
-
-    Tasks count their byte sequences; counts of one recent pair of bytes are
-    added up together, first over groups of tasks and then over these.
-    """
-    schema = pa.schema([("shard", pa.int32()), ("part", pa.int32()), ("grams", pa.binary()), ("counts", pa.binary())])
-    ddl = "shard int, part int, grams binary, counts binary"
-
-    def row(shard, part, grams, counts):
-        return [shard, part, grams.astype("<u8").tobytes(), counts.astype("<i8").tobytes()]
-
-    def rows(found):
-        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId() % 256
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            for a, b in _cut(_text_sizes(batch.column(0))):
-                held.append(np.unique(grams_of(*_as_bytes(*_tokens(batch.column(0)[a:b]))), return_counts=True))
-                if len(held) == 8:
-                    held = [add_up(*map(np.concatenate, zip(*held)))]
-        if held:
-            grams, counts = add_up(*map(np.concatenate, zip(*held)))
-            recent = ((grams >> np.uint64(8)) & np.uint64(0xFFFF)) * np.uint64(0x9E3779B97F4A7C15)
-            shard = (recent >> np.uint64(58)).astype(np.int64)
-            yield from rows([row(s, part, grams[shard == s], counts[shard == s]) for s in range(SHARDS)]).to_batches()
-
-    def added(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        joined = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in table.column(name)])
-        return add_up(joined("grams", "<u8"), joined("counts", "<i8"))
-
-    def merge(table: pa.Table) -> pa.Table:
-        return rows([row(table.column("shard")[0].as_py(), table.column("part")[0].as_py(), *added(table))])
-
-    def finish(table: pa.Table) -> pa.Table:
-        """Counts of each depth; ``shard`` now is the depth."""
-        grams, counts = added(table)
-        out = []
-        for depth in range(DEPTH, -1, -1):
-            grams, counts = add_up(grams & np.uint64((1 << 8 * (depth + 1)) - 1), counts)
-            context, at = np.unique(grams >> np.uint64(8), return_inverse=True)
-            # contexts of up to one byte meet in other shards too; all of them are kept
-            keep = (np.bincount(at, counts, len(context))[at] * CONTEXTS >= training_bytes) | (depth < 2)
-            out.append(row(depth, 0, grams[keep], counts[keep]))
-        return rows(out)
-
-    found = (texts.select("text").mapInArrow(count, ddl).groupBy("shard", "part").applyInArrow(merge, ddl)
-             .groupBy("shard").applyInArrow(finish, ddl).collect())
-    levels = []
-    for depth in range(DEPTH + 1):
-        own = [r for r in found if r.shard == depth]
-        joined = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in own] or [np.zeros(0, kind)])
-        levels.append(add_up(joined("grams", "<u8").astype(np.uint64), joined("counts", "<i8")))
-    return ContextTree(levels)
+def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, list[tuple]]:
+    """Sorted byte sequences of all texts. For each slice of texts also its range, where its
+    texts start, its own sequences' places among all, and each byte's place among its own."""
+    slices = []
+    for a, b in _cut(_text_sizes(texts)):
+        data, starts = _as_bytes(*_tokens(texts[a:b]))
+        coded = pa.array(grams_of(data, starts)).dictionary_encode()
+        slices.append((a, b, starts, coded.dictionary.to_numpy(), coded.indices.to_numpy()))
+    distinct = np.unique(np.concatenate([s[3] for s in slices]))
+    return distinct, [(a, b, starts, np.searchsorted(distinct, grams), at) for a, b, starts, grams, at in slices]
 
 
 def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -131,43 +77,93 @@ def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return hashes, place[coded.indices.to_numpy(zero_copy_only=False)], counts, np.repeat(np.arange(len(texts)), counts)
 
 
-def word_totals(grouped: DataFrame, groups: int) -> DataFrame:
-    """For each ``chunk``, the training counts of its distinct words, in order of their hashes.
+def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_py(), kind) for x in column])
 
-    ``shard`` orders the parts of a chunk. ``known`` and ``tokens`` describe the
-    shard's whole vocabulary and stand in one row of each shard.
-    """
-    sent = pa.schema([("chunk", pa.int32()), ("shard", pa.int32()), ("words", pa.binary()), ("counts", pa.binary())])
-    back = pa.schema([("chunk", pa.int32()), ("shard", pa.int32()), ("totals", pa.binary()), ("known", pa.int64()),
-                      ("tokens", pa.int64())])
+
+def ask_shards(grouped: DataFrame, shards: int) -> DataFrame:
+    """For each ``chunk`` and ``shard``, the chunk's distinct words and byte sequences that
+    the shard counts, with how often training texts of the chunk hold them."""
+    sent = pa.schema([("chunk", pa.int32()), ("shard", pa.int32()), ("words", pa.binary()), ("counts", pa.binary()),
+                      ("grams", pa.binary()), ("gram_counts", pa.binary())])
 
     def send(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        hashes, place, counts, owner = _distinct_words(table.column("text").chunk(0))
-        learned = ~table.column("held_out").to_numpy()
+        texts, learned = table.column("text").chunk(0), ~table.column("held_out").to_numpy()
+        hashes, place, _, owner = _distinct_words(texts)
         n = np.bincount(place, learned[owner], len(hashes)).astype("<u4")
         # shards are ranges of hashes, so parts in shard order are in hash order
-        bounds = np.searchsorted(hashes, np.array([(k << 64) // groups for k in range(groups)], np.uint64))
+        bounds = np.searchsorted(hashes, np.array([(k << 64) // shards for k in range(shards)], np.uint64))
         parts = list(zip(bounds, [*bounds[1:], len(hashes)]))
+
+        grams, slices = _distinct_grams(texts)
+        seen = np.zeros(len(grams), "<u4")
+        for a, b, starts, own, at in slices:
+            sizes = np.diff(np.r_[starts, len(at)])
+            seen[own] += np.bincount(at, np.repeat(learned[a:b], sizes), len(own)).astype("<u4")
+        branch = branch_of(grams, shards)
+        order = np.argsort(branch, kind="stable")
+        cuts = np.searchsorted(branch[order], np.arange(1, shards))
         return pa.Table.from_arrays([
-            pa.array([table.column("chunk")[0].as_py()] * groups, pa.int32()), pa.array(range(groups), pa.int32()),
+            pa.array([table.column("chunk")[0].as_py()] * shards, pa.int32()), pa.array(range(shards), pa.int32()),
             pa.array([hashes[a:b].astype("<u8").tobytes() for a, b in parts], pa.binary()),
-            pa.array([n[a:b].tobytes() for a, b in parts], pa.binary())], schema=sent)
+            pa.array([n[a:b].tobytes() for a, b in parts], pa.binary()),
+            pa.array([g.astype("<u8").tobytes() for g in np.split(grams[order], cuts)], pa.binary()),
+            pa.array([c.tobytes() for c in np.split(seen[order], cuts)], pa.binary())], schema=sent)
+
+    return grouped.groupBy("chunk").applyInArrow(
+        send, "chunk int, shard int, words binary, counts binary, grams binary, gram_counts binary")
+
+
+def _learned(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's byte sequences that training texts hold, with their counts."""
+    grams, counts = _joined(table.column("grams"), "<u8"), _joined(table.column("gram_counts"), "<u4")
+    return add_up(grams[counts > 0], counts[counts > 0].astype(np.int64))
+
 
-    def total(table: pa.Table) -> pa.Table:
-        words = [np.frombuffer(x.as_py(), "<u8") for x in table.column("words")]
-        counts = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in table.column("counts")]).astype(np.int64)
-        distinct, place = np.unique(np.concatenate(words), return_inverse=True)
-        sums = np.bincount(place, counts, len(distinct)).astype(np.int64)
-        ends = np.cumsum([len(w) for w in words])
-        parts = np.split(sums[place].astype("<i8"), ends[:-1])
-        first = lambda x: pa.array([int(x), *[0] * (len(words) - 1)], pa.int64())
-        return pa.Table.from_arrays([table.column("chunk"), table.column("shard"),
-                                     pa.array([p.tobytes() for p in parts], pa.binary()),
-                                     first((sums > 0).sum()), first(sums.sum())], schema=back)
+def learn_trunk(asked: DataFrame) -> Trunk:
+    """The short contexts of the tree, from what its branches add up to."""
+    names = ["keys", "zeros", "ones", "weights"]
 
-    return (grouped.groupBy("chunk").applyInArrow(send, "chunk int, shard int, words binary, counts binary")
-            .groupBy("shard").applyInArrow(total, "chunk int, shard int, totals binary, known long, tokens long"))
+    def add(table: pa.Table) -> pa.Table:
+        sums = branch_sums(*_learned(table))
+        return pa.table({n: pa.array([x.astype(k).tobytes()], pa.binary())
+                         for n, x, k in zip(names, sums, ("<u8", "<i8", "<i8", "<f8"))})
+
+    found = (asked.select("shard", "grams", "gram_counts").groupBy("shard")
+             .applyInArrow(add, ", ".join(f"{n} binary" for n in names)).toArrow())
+    kinds = ("<u8", "<i8", "<i8", "<f8")
+    return Trunk(tuple(np.concatenate([np.zeros(0, k), *(np.frombuffer(x.as_py(), k) for x in found.column(n))])
+                       for n, k in zip(names, kinds)))
+
+
+def answer_chunks(asked: DataFrame, trunk: Trunk) -> DataFrame:
+    """For each ``chunk`` and ``shard``, the training counts of the words asked for
+    (``totals``) and the log10 probabilities of the byte sequences (``scores``).
+
+    ``known`` and ``tokens`` describe the shard's whole vocabulary and stand in one
+    row of each shard.
+    """
+    back = pa.schema([("chunk", pa.int32()), ("shard", pa.int32()), ("totals", pa.binary()), ("scores", pa.binary()),
+                      ("known", pa.int64()), ("tokens", pa.int64())])
+    shared = asked.sparkSession.sparkContext.broadcast(trunk)
+
+    def parts(values: np.ndarray, sizes: list[int]) -> pa.Array:
+        return pa.array([p.tobytes() for p in np.split(values, np.cumsum(sizes)[:-1])], pa.binary())
+
+    def answer(table: pa.Table) -> pa.Table:
+        length = lambda name: [len(x.as_py()) // 8 for x in table.column(name)]
+        distinct, place = np.unique(_joined(table.column("words"), "<u8"), return_inverse=True)
+        sums = np.bincount(place, _joined(table.column("counts"), "<u4"), len(distinct)).astype("<i8")
+        grams, at = np.unique(_joined(table.column("grams"), "<u8"), return_inverse=True)
+        scores = ContextTree.branch(shared.value, *_learned(table)).log10(grams).astype("<f8")
+        first = lambda x: pa.array([int(x), *[0] * (len(table) - 1)], pa.int64())
+        return pa.Table.from_arrays([
+            table.column("chunk"), table.column("shard"), parts(sums[place], length("words")),
+            parts(scores[at], length("grams")), first((sums > 0).sum()), first(sums.sum())], schema=back)
+
+    return asked.groupBy("shard").applyInArrow(
+        answer, "chunk int, shard int, totals binary, scores binary, known long, tokens long")
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -183,16 +179,13 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    size = rows.agg(F.sum(F.octet_length("text") + 1).alias("all"), F.count_if(~F.col("held_out")).alias("texts"),
-                    F.sum(F.when(~F.col("held_out"), F.octet_length("text") + 1)).alias("training")).first()
+    size = rows.agg(F.sum(F.octet_length("text") + 1).alias("all"), F.count_if(~F.col("held_out")).alias("texts")).first()
     groups = (size["all"] or 0) // GROUP_BYTES + 1
-    spark = docs.sparkSession
-    tree = spark.sparkContext.broadcast(learn_contexts(rows.where(~F.col("held_out")), size.training or 0))
-
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int")
     grouped = rows.select(chunk.alias("chunk"), "doc_id", "text", "held_out")
-    totals = cut_lineage(word_totals(grouped, groups), "word-totals")
-    counted = totals.agg(F.sum("known").alias("known"), F.sum("tokens").alias("tokens")).first()
+    asked = cut_lineage(ask_shards(grouped, groups), "asked-counts")
+    answers = cut_lineage(answer_chunks(asked, learn_trunk(asked)), "answers")
+    counted = answers.agg(F.sum("known").alias("known"), F.sum("tokens").alias("tokens")).first()
     tokens = (counted.tokens or 0) + size.texts
     log_all = float(np.log10(tokens + (counted.known or 0) + (size.texts > 0) + 1))
     log_end = float(np.log10(size.texts + 1)) - log_all
@@ -202,14 +195,15 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         texts, found = texts.combine_chunks(), found.sort_by("shard")
         column = texts.column("text").chunk(0)
         _, place, counts, owner = _distinct_words(column)
-        total = np.concatenate([np.frombuffer(x.as_py(), "<i8") for x in found.column("totals")])[place]
+        total = _joined(found.column("totals"), "<i8")[place]
         add = lambda x: np.bincount(owner, x, len(column))
         tree_score, coded = np.zeros(len(column)), np.zeros(len(column))
-        for a, b in _cut(_text_sizes(column)):
-            data, starts = _as_bytes(*_tokens(column[a:b]))
-            grams, at = np.unique(grams_of(data, starts), return_inverse=True)
-            tree_score[a:b] = np.add.reduceat(tree.value.log10(grams)[at], starts)
-            coded[a:b] = np.diff(np.r_[starts, len(data)])
+        grams, slices = _distinct_grams(column)
+        by_gram = np.empty(len(grams))
+        by_gram[np.argsort(branch_of(grams, groups), kind="stable")] = _joined(found.column("scores"), "<f8")
+        for a, b, starts, own, at in slices:
+            tree_score[a:b] = np.add.reduceat(by_gram[own][at], starts)
+            coded[a:b] = np.diff(np.r_[starts, len(at)])
         return pa.table({
             "doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"),
             "n_tokens": pa.array(counts + 1, pa.int64()),
@@ -218,7 +212,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             "base_score": pa.array(add(np.log10(total + 1) - log_all) + log_end),
             "score": pa.array(tree_score), "bits_per_byte": pa.array(-tree_score / np.log10(2) / coded)})
 
-    return (grouped.groupBy("chunk").cogroup(totals.select("chunk", "shard", "totals").groupBy("chunk"))
+    return (grouped.groupBy("chunk").cogroup(answers.select("chunk", "shard", "totals", "scores").groupBy("chunk"))
             .applyInArrow(score, SCORES))
 
 
