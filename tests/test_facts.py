@@ -40,6 +40,13 @@ def test_fact_replay_matches_row_by_row(spark, data_dir, folder):
     assert got_wait == waiting
 
 
+def test_fact_replay_deals_each_feed_out_few_times(spark, odd_dir):
+    replay = FactReplay(read_feed(spark, odd_dir, "order_detail_cdc"), read_feed(spark, odd_dir, "order_header_cdc"))
+    plan = replay.fact()._jdf.queryExecution().executedPlan().toString()
+    # headers by order, inserts by order and by line, updates by line
+    assert plan.count("Exchange hashpartitioning(") <= 4
+
+
 def test_loads_of_any_split_equal_the_replay(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BITS", 6)
     details = read_feed(spark, odd_dir, "order_detail_cdc")
