@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from bruteforce import load_rows, replay_fact
 from tidemart.functions import blocks
-from tidemart.operators.facts import CORRECTION_WINDOW_DAYS, FACT_COLUMNS, FactReplay
+from tidemart.operators.facts import CORRECTION_WINDOW_DAYS, FACT_COLUMNS, FactReplay, empty_fact
 from tidemart.plans.incremental import FACT_TABLE, HEADERS, WAITING, StoredWarehouse, both_order_feeds
+from tidemart.session import cut_lineage
 from tidemart.sources.tables import read_feed, table_path
 
 
@@ -47,6 +48,34 @@ def test_fact_replay_deals_each_feed_out_few_times(spark, odd_dir):
     assert plan.count("Exchange hashpartitioning(") <= 4
 
 
+def test_folded_lines_hold_a_state_only_where_a_correction_applied(spark, odd_dir):
+    written = []
+    replay = FactReplay(read_feed(spark, odd_dir, "order_detail_cdc"), read_feed(spark, odd_dir, "order_header_cdc"),
+                        keep=lambda df, name: written.append(df) or df)
+    applied = F.coalesce(F.exists("log", lambda e: e["applied"]), F.lit(False))
+    assert written[0].where(F.col("state").isNotNull() != applied).isEmpty()
+    assert replay.corrected.where("state.load_lsn is null").isEmpty()
+
+
+def test_a_load_deals_line_changes_out_few_times(spark, odd_dir):
+    details, headers = (read_feed(spark, odd_dir, n) for n in ("order_detail_cdc", "order_header_cdc"))
+    details = details.withColumn("order_date", F.lit(None).cast("date"))
+    first = details.agg(F.min("ingest_date")).first()[0]
+    written = []
+    replay = FactReplay(details, headers, keep=lambda df, name: written.append(df) or cut_lineage(df, name),
+                        stored=cut_lineage(empty_fact(spark)), first_day=first)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [df.select("*")._jdf.queryExecution().executedPlan().toString()
+                 for df in (written[0], replay.carried_lines(first))]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # headers and inserts by order, inserts, updates and known lines by line
+    assert plans[0].count("Exchange hashpartitioning(") <= 5
+    # lines that still wait are read from the folded lines, not from the changes
+    assert "LeftAnti" not in plans[1]
+
+
 def test_loads_of_any_split_equal_the_replay(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BITS", 6)
     details = read_feed(spark, odd_dir, "order_detail_cdc")
