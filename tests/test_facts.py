@@ -48,6 +48,18 @@ def test_fact_replay_deals_each_feed_out_few_times(spark, odd_dir):
     assert plan.count("Exchange hashpartitioning(") <= 4
 
 
+def test_dealt_lines_are_sorted_once(spark, odd_dir):
+    written = []
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        FactReplay(read_feed(spark, odd_dir, "order_detail_cdc"), read_feed(spark, odd_dir, "order_header_cdc"),
+                   keep=lambda df, name: written.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # inserts by line and day; updates by line and day, and by line for the join
+    assert written[0].count("Sort [sales_order_detail_id") <= 3
+
+
 def test_folded_lines_hold_a_state_only_where_a_correction_applied(spark, odd_dir):
     written = []
     replay = FactReplay(read_feed(spark, odd_dir, "order_detail_cdc"), read_feed(spark, odd_dir, "order_header_cdc"),
